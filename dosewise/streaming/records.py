@@ -159,24 +159,32 @@ def start_dedup_records(records: DataFrame, paths: StreamPaths, available_now: b
     return _start(deduped.writeStream.format("parquet").option("path", paths.output), paths, available_now)
 
 
+def merge_latest_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    """Store, for the keys ``batch`` touches, the winner among the batch and the versions stored before it.
+
+    Only versions from earlier batches are read, so running the same batch
+    again writes the same partition again.
+    """
+    spark = batch.sparkSession
+    rows = batch.select(*ADMINISTRATION_COLUMNS)
+    stored = read_ledger(spark, paths.output, ADMINISTRATION_SCHEMA, before=batch_id).drop("batch_id")
+    keys = rows.select(*NATURAL_KEY).distinct()
+    touched = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in NATURAL_KEY], "left_semi")
+    merged = latest_per_key(rows.unionByName(touched), NATURAL_KEY, ("received_at", "record_id"))
+    write_batch(merged, paths.output, batch_id)
+
+
 def start_latest_record_upsert(records: DataFrame, paths: StreamPaths, available_now: bool = False) -> StreamingQuery:
     """Merge each micro-batch into versions of the natural-key table; replays rewrite their own batch.
 
-    Every batch stores, for the keys it touches, the winning row among the
-    batch and the latest stored version; :func:`latest_records` folds the
-    versions. A row wins if its (received_at, record_id) is larger.
+    A row wins if its (received_at, record_id) is larger; :func:`latest_records`
+    folds the stored versions into the table.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*ADMINISTRATION_COLUMNS)
-        stored = read_ledger(spark, paths.output, ADMINISTRATION_SCHEMA, before=batch_id).drop("batch_id")
-        keys = rows.select(*NATURAL_KEY).distinct()
-        touched = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in NATURAL_KEY], "left_semi")
-        merged = latest_per_key(rows.unionByName(touched), NATURAL_KEY, ("received_at", "record_id"))
-        write_batch(merged, paths.output, batch_id)
-
-    return _start(records.writeStream.foreachBatch(merge), paths, available_now)
+    return _start(
+        records.writeStream.foreachBatch(lambda batch, batch_id: merge_latest_batch(batch, batch_id, paths)),
+        paths,
+        available_now,
+    )
 
 
 def latest_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
