@@ -113,31 +113,53 @@ def dense_region_days(days: DataFrame) -> DataFrame:
     )
 
 
-def _median_of_sorted(arr: str, length: int):
+def _median_of_sorted_expr(arr, length: int):
     """Median of a sorted array of ``length`` values (NULL while the array is shorter)."""
-    low = F.try_element_at(F.col(arr), F.lit((length + 1) // 2))
-    high = F.try_element_at(F.col(arr), F.lit(length // 2 + 1))
+    low = F.try_element_at(arr, F.lit((length + 1) // 2))
+    high = F.try_element_at(arr, F.lit(length // 2 + 1))
     return (low + high) / F.lit(2.0)
 
 
+def _median_of_sorted(arr: str, length: int):
+    return _median_of_sorted_expr(F.col(arr), length)
+
+
 def daily_total_anomalies_of(days: DataFrame, window_days: int = 28, threshold: float = 5.0) -> DataFrame:
     """Area-days whose total departs from the previous ``window_days`` calendar days by a robust z-score.
 
-    baseline = the previous ``window_days`` calendar days (missing days 0);
-    score = (day - median) / (1.4826 * MAD). Only days at least
-    ``window_days`` after the area's first date, with MAD > 0 and
-    |score| > ``threshold``, are returned. The baseline array is built with a
-    bounded rows frame over the dense per-area calendar.
+    baseline = the previous ``window_days`` calendar days, missing days as 0:
+    the present days come from a range window over the day number, padded
+    with zeros to ``window_days`` values. score = (day - median) /
+    (1.4826 * MAD). Only days at least ``window_days`` after the area's first
+    date, with MAD > 0 and |score| > ``threshold``, are returned. Everything
+    runs over one row per area and day, in one window pass.
     """
-    dense = dense_region_days(days)
-    w = Window.partitionBy("region").orderBy("administration_date").rowsBetween(-window_days, -1)
-    with_base = dense.withColumn("_base", F.array_sort(F.collect_list("day_doses").over(w))).filter(
-        F.col("present") & (F.col("administration_date") >= F.date_add("_first", window_days))
+    by_region = Window.partitionBy("region")
+    w = by_region.orderBy("_day").rangeBetween(-window_days, -1)
+    present = days.withColumn("_day", F.unix_date("administration_date")).select(
+        "region",
+        "administration_date",
+        "day_doses",
+        F.min("_day").over(by_region).alias("_first"),
+        "_day",
+        F.collect_list("day_doses").over(w).alias("_seen"),
+    )
+    eligible = present.filter(F.col("_day") >= F.col("_first") + window_days)
+    padded = eligible.withColumn(
+        "_base",
+        F.array_sort(
+            F.concat(
+                "_seen",
+                F.array_repeat(F.lit(0).cast("bigint"), F.lit(window_days) - F.size("_seen")),
+            )
+        ),
     )
-    with_med = with_base.withColumn("baseline_median", _median_of_sorted("_base", window_days))
-    with_mad = with_med.withColumn(
-        "_dev", F.array_sort(F.transform("_base", lambda x: F.abs(x - F.col("baseline_median"))))
-    ).withColumn("_mad", _median_of_sorted("_dev", window_days))
+    with_med = padded.withColumn("baseline_median", _median_of_sorted("_base", window_days))
+    # Pair each baseline value with the median (computed once per row) before
+    # taking absolute deviations, so the median is not re-evaluated per element.
+    pairs = F.arrays_zip(F.col("_base").alias("v"), F.array_repeat("baseline_median", window_days).alias("m"))
+    deviations = F.transform(pairs, lambda p: F.abs(p["v"] - p["m"]))
+    with_mad = with_med.withColumn("_mad", _median_of_sorted_expr(F.array_sort(deviations), window_days))
     scored = with_mad.withColumn(
         "score", (F.col("day_doses") - F.col("baseline_median")) / (F.lit(1.4826) * F.col("_mad"))
     )
