@@ -14,12 +14,12 @@ from dosewise.streaming.ledger import read_ledger
 from tests.conftest import odd_dir, spark_rows
 
 
-def _stage(spark, df, out_dir, first_index=0):
-    """Write ``df`` as one file per receipt month, in receipt order, with increasing modification times."""
-    months = [r[0] for r in df.select(F.date_format("received_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
+def _stage(spark, df, out_dir, first_index=0, period="yyyy-MM"):
+    """Write ``df`` as one file per receipt period, in receipt order, with increasing modification times."""
+    months = [r[0] for r in df.select(F.date_format("received_at", period).alias("m")).distinct().orderBy("m").collect()]
     for i, month in enumerate(months, start=first_index):
         part_dir = tempfile.mkdtemp(prefix="part-")
-        df.filter(F.date_format("received_at", "yyyy-MM") == month).coalesce(1).write.mode("overwrite").parquet(part_dir)
+        df.filter(F.date_format("received_at", period) == month).coalesce(1).write.mode("overwrite").parquet(part_dir)
         (name,) = [f for f in os.listdir(part_dir) if f.endswith(".parquet")]
         target = os.path.join(out_dir, f"arrival-{i:05d}.parquet")
         os.link(os.path.join(part_dir, name), target)
@@ -83,8 +83,8 @@ def test_replayed_batch_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="replay-")
     paths = rs.StreamPaths.under(root, "latest")
     source = tempfile.mkdtemp(prefix="src-")
-    _stage(spark, records, source)
-    _run(spark, rs.start_latest_record_upsert, source, paths)
+    _stage(spark, records, source, period="yyyy")
+    _run(spark, rs.start_latest_record_upsert, source, paths, files_per_batch=1)
     before = sorted(spark_rows(rs.latest_records(spark, paths)), key=str)
     # Replay the last batch by hand, as a restart after a failed commit would.
     ledger = read_ledger(spark, paths.output, ADMINISTRATION_SCHEMA)
