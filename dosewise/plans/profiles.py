@@ -276,3 +276,33 @@ SELECT supplier, canonical_key, rows,
        first_value(supplier) OVER (PARTITION BY canonical_key ORDER BY rows DESC, supplier ASC) AS display_name
 FROM counts
 """
+
+
+def supplier_zone_booster_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per geographic zone and exact supplier text: previously-infected rows, those also boosted, and the percentage.
+
+    Rows with a NULL supplier are left out; the percentage is NULL when the
+    zone and supplier have no previously-infected row.
+    """
+    records = read_administrations(spark, data_dir).filter(F.col("supplier").isNotNull())
+    infected = F.col("previous_infection") > 0
+    boosted = infected & (F.col("additional_booster_dose") > 0)
+    grouped = records.groupBy(geo_zone("region_name").alias("geo_region"), "supplier").agg(
+        F.count_if(infected).alias("infected_rows"), F.count_if(boosted).alias("boosted_infected_rows")
+    )
+    return grouped.withColumn(
+        "percentage",
+        (F.try_divide(F.col("boosted_infected_rows"), F.col("infected_rows")) * F.lit(100)).cast("double"),
+    )
+
+
+SUPPLIER_ZONE_BOOSTER_SHARE_SQL = f"""
+SELECT geo_region, supplier, infected_rows, boosted_infected_rows,
+       (CAST(boosted_infected_rows AS DOUBLE) / NULLIF(infected_rows, 0)) * 100 AS percentage
+FROM (
+  SELECT {ZONE_CASE_SQL} AS geo_region, supplier,
+         COUNT(*) FILTER (WHERE previous_infection > 0) AS infected_rows,
+         COUNT(*) FILTER (WHERE previous_infection > 0 AND additional_booster_dose > 0) AS boosted_infected_rows
+  FROM administrations WHERE supplier IS NOT NULL GROUP BY 1, 2
+)
+"""

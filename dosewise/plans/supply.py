@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from dosewise.functions import month_start, sum_long
 from dosewise.operators import bounded_broadcast, current_records, rank_within
-from dosewise.plans.daily import DOSES_SQL, CURRENT_CTE_SQL, current
+from dosewise.plans.daily import CURRENT_CTE_SQL, DOSES_SQL, current
+from dosewise.schema import AGE_BANDS
 from dosewise.sources import read_administrations, read_table
 
 
@@ -174,3 +175,72 @@ SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY region ORDER BY doses DESC, site_
           AS rank_in_region
 FROM j
 """
+
+
+# --------------------------------------------------------------------------
+# Course completion and site peaks
+# --------------------------------------------------------------------------
+
+
+def second_dose_completion_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area code and standard age band: first and second doses of current records and second per first, in percent.
+
+    Tracks how far courses started have been completed; NULL when no first
+    dose was given. Only exact standard band labels count.
+    """
+    rows = current_records(read_administrations(spark, data_dir)).filter(
+        F.col("region").isNotNull() & F.col("age_range").isin(AGE_BANDS)
+    )
+    per = rows.groupBy("region", "age_range").agg(
+        sum_long("first_dose").alias("first_doses"), sum_long("second_dose").alias("second_doses")
+    )
+    return per.withColumn(
+        "completion_pct",
+        F.try_divide(F.col("second_doses") * F.lit(100), F.col("first_doses")).cast("double"),
+    )
+
+
+def site_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: its busiest day (ties to the earlier), that day's doses and the median over its active days.
+
+    ``peak_ratio`` = peak / median day, a staffing signal; NULL when the
+    median is not positive. Days are aggregated per (site, date) first, so a
+    hot site contributes one row per active day.
+    """
+    days = (
+        current(spark, data_dir)
+        .filter(F.col("administration_date").isNotNull())
+        .groupBy("site_id", "administration_date")
+        .agg(F.sum("doses").alias("day_doses"))
+    )
+    peak = F.max_by("administration_date", F.struct(F.col("day_doses"), F.negative(F.unix_date("administration_date"))))
+    per_site = days.groupBy("site_id").agg(
+        peak.alias("peak_date"),
+        F.max("day_doses").alias("peak_doses"),
+        F.median("day_doses").alias("median_day_doses"),
+        F.count(F.lit(1)).alias("active_days"),
+    )
+    ratio = F.when(F.col("median_day_doses") > 0, F.col("peak_doses") / F.col("median_day_doses"))
+    return per_site.withColumn("peak_ratio", ratio)
+
+
+SECOND_DOSE_COMPLETION_BY_REGION_SQL = f"""
+WITH {CURRENT_CTE_SQL},
+per AS (SELECT region, age_range, CAST(COALESCE(SUM(first_dose), 0) AS BIGINT) AS first_doses,
+               CAST(COALESCE(SUM(second_dose), 0) AS BIGINT) AS second_doses
+        FROM cur WHERE region IS NOT NULL
+          AND age_range IN ('0-12', '12-19', '20-29', '30-39', '40-49', '50-59', '60-69', '70-79', '80-89', '90+')
+        GROUP BY 1, 2)
+SELECT *, CAST(second_doses * 100 AS DOUBLE) / NULLIF(first_doses, 0) AS completion_pct FROM per
+"""
+
+SITE_DAILY_PEAKS_SQL = f"""
+WITH {CURRENT_CTE_SQL},
+days AS (SELECT site_id, administration_date, CAST(SUM({DOSES_SQL}) AS BIGINT) AS day_doses
+         FROM cur WHERE administration_date IS NOT NULL GROUP BY 1, 2),
+per AS (SELECT site_id, arg_max(administration_date, (day_doses, -epoch(administration_date))) AS peak_date,
+               MAX(day_doses) AS peak_doses, CAST(MEDIAN(day_doses) AS DOUBLE) AS median_day_doses,
+               COUNT(*) AS active_days
+        FROM days GROUP BY site_id)
+SELECT *, CASE WHEN median_day_doses > 0 THEN peak_doses / median_day_doses END AS peak_ratio FROM per
+"""

@@ -43,6 +43,9 @@ CASES = [
     (supply.stock_on_hand_by_region, supply.STOCK_ON_HAND_BY_REGION_SQL),
     (supply.delivered_vs_administered, supply.DELIVERED_VS_ADMINISTERED_SQL),
     (supply.site_activity_ranking, supply.SITE_ACTIVITY_RANKING_SQL),
+    (supply.second_dose_completion_by_region, supply.SECOND_DOSE_COMPLETION_BY_REGION_SQL),
+    (supply.site_daily_peaks, supply.SITE_DAILY_PEAKS_SQL),
+    (profiles.supplier_zone_booster_share, profiles.SUPPLIER_ZONE_BOOSTER_SHARE_SQL),
 ]
 
 
