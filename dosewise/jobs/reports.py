@@ -187,7 +187,7 @@ def run_all_report_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (standard SQL, as DuckDB runs it) for the published collections.
+# Expected-result SQL (standard SQL, as DuckDB runs it) for the published collections.
 # --------------------------------------------------------------------------
 
 GEO_ZONE_YOUNG_BOOSTER_JOB_SQL = f"""

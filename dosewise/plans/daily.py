@@ -256,7 +256,7 @@ def booster_uptake_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (standard SQL, as DuckDB runs it) for the series above.
+# Expected-result SQL (standard SQL, as DuckDB runs it) for the series above.
 # --------------------------------------------------------------------------
 
 DOSES_SQL = " + ".join(f"COALESCE(CAST({c} AS BIGINT), 0)" for c in DOSE_COLUMNS)

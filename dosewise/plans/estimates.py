@@ -83,7 +83,7 @@ def sampled_zone_averages(spark: SparkSession, data_dir: str, fraction: float =
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (standard SQL, as DuckDB runs it): exact values that the
+# Expected-result SQL (standard SQL, as DuckDB runs it): exact values that the
 # estimates must approach within their bounds.
 # --------------------------------------------------------------------------
 

@@ -187,7 +187,7 @@ def supplier_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (standard SQL, as DuckDB runs it) for the profiles above.
+# Expected-result SQL (standard SQL, as DuckDB runs it) for the profiles above.
 # --------------------------------------------------------------------------
 
 REGION_ZONE_LOOKUP_SQL = f"""

@@ -172,7 +172,7 @@ def latest_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (standard SQL, as DuckDB runs it) for the checks above.
+# Expected-result SQL (standard SQL, as DuckDB runs it) for the checks above.
 # --------------------------------------------------------------------------
 
 _COLS = ", ".join(ADMINISTRATION_COLUMNS)

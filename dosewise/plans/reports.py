@@ -206,7 +206,7 @@ def supplier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (standard SQL, as DuckDB runs it) stating what each report
+# Expected-result SQL (standard SQL, as DuckDB runs it) stating what each report
 # returns over the raw ``administrations`` table; the tests compare with it.
 # --------------------------------------------------------------------------
 

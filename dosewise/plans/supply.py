@@ -116,7 +116,7 @@ def site_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (standard SQL, as DuckDB runs it).
+# Expected-result SQL (standard SQL, as DuckDB runs it).
 # --------------------------------------------------------------------------
 
 COVERAGE_BY_REGION_AGE_SQL = f"""

@@ -81,7 +81,7 @@ def duck_rows(data_dir: str, sql: str):
 
 
 def assert_same(df, sql: str, data_dir: str, ordered: bool = False, descending_by=None) -> None:
-    """Compare a Spark result with reference SQL.
+    """Compare a Spark result with expected-result SQL.
 
     ``ordered`` compares row order exactly; ``descending_by`` (a function of a
     row) checks that rows are sorted by that key, with order among ties open.

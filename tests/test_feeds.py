@@ -1,4 +1,4 @@
-"""Export-file parsing: reference SQL, the line-count law, and hand-made edge files."""
+"""Export-file parsing: expected-result SQL, the line-count law, and hand-made edge files."""
 
 import datetime as dt
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-def test_feed_queries_match_reference_sql(spark, fn, sql, where):
+def test_feed_queries_match_expected_sql(spark, fn, sql, where):
     data = sf_dir(where) if where != "odd" else odd_dir()
     assert_same(fn(spark, data), sql, data)
 

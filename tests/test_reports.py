@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql,ordered,desc", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-def test_report_matches_reference_sql(spark, fn, sql, ordered, desc, where):
+def test_report_matches_expected_sql(spark, fn, sql, ordered, desc, where):
     data = sf_dir(where) if where != "odd" else odd_dir()
     assert_same(fn(spark, data), sql, data, ordered=ordered, descending_by=desc)

@@ -1,4 +1,4 @@
-"""Each table query against its reference SQL, on sf0.01 and on the odd tables."""
+"""Each table query against its expected-result SQL, on sf0.01 and on the odd tables."""
 
 import pytest
 
@@ -51,7 +51,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, fn, sql, where):
+def test_query_matches_expected_sql(spark, fn, sql, where):
     data = sf_dir(where) if where != "odd" else odd_dir()
     ordered = fn is profiles.top_k_second_booster
     assert_same(fn(spark, data), sql, data, ordered=ordered)
