@@ -70,13 +70,16 @@ def sampled_zone_averages(spark: SparkSession, data_dir: str, fraction: float =
 
     The sample is drawn per task before any shuffle, so the estimate costs a
     scan and a tenth of the aggregation. ``sampled_rows`` is the number of
-    kept rows behind each estimate.
+    kept rows behind each estimate, and ``stderr_*`` the standard error of
+    each mean (sample standard deviation over the square root of the count).
     """
     sample = read_administrations(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
     kept = sample.filter(F.col("age_range").isin(list(YOUNG_BANDS)) & (F.col("additional_booster_dose") > 1))
     return kept.groupBy(geo_zone("region_name").alias("geo_region")).agg(
         F.avg("males").alias("avg_males"),
         F.avg("females").alias("avg_females"),
+        (F.stddev_samp("males") / F.sqrt(F.count("males"))).alias("stderr_males"),
+        (F.stddev_samp("females") / F.sqrt(F.count("females"))).alias("stderr_females"),
         F.count(F.lit(1)).alias("sampled_rows"),
         F.lit(fraction).alias("sample_fraction"),
     )

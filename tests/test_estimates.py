@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from dosewise.plans import estimates, models
+from dosewise.plans import estimates, models, reports
+from dosewise.sources import read_administrations
 from tests.conftest import duck, odd_dir, sf_dir
 
 WHERE = ["sf0.01", "odd"]
@@ -82,9 +83,16 @@ def test_rake_distributed_agrees_with_local_solve(spark):
         assert abs(a.raked - b.raked) < 1e-6 * max(1.0, abs(a.raked))
 
 
-def test_sample_estimates_have_counts(spark):
-    out = estimates.sampled_zone_averages(spark, sf_dir("sf0.01")).collect()
-    assert 0 < len(out) <= 4 and all(r.sampled_rows > 0 for r in out)
+def test_sample_estimates_are_close_to_exact_means(spark):
+    data = sf_dir("sf0.1")
+    out = estimates.sampled_zone_averages(spark, data).collect()
+    exact = {r.geo_region: (r.avg_males, r.avg_females) for r in reports.zone_averages(read_administrations(spark, data)).collect()}
+    assert 0 < len(out) <= 4
+    for r in out:
+        assert r.sampled_rows > 0
+        if r.sampled_rows >= 30:
+            assert abs(r.avg_males - exact[r.geo_region][0]) <= 5 * r.stderr_males
+            assert abs(r.avg_females - exact[r.geo_region][1]) <= 5 * r.stderr_females
 
 
 def test_forecast_covers_28_days_per_region(spark):
