@@ -1,5 +1,7 @@
 """Estimates and models: stated error bounds against exact answers, and structural laws."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
@@ -114,3 +116,58 @@ def test_clusters_cover_every_site(spark):
     sites = spark.read.parquet(data + "/sites.parquet").count()
     assert len(out) == sites and out.site_id.is_unique
     assert out.loc[out.doses > 0, "cluster"].notna().all()
+
+
+def _records_from(spark, rows):
+    """Records with the given (site, region, date, age band, first, second, booster) values, others 0 or fixed."""
+    from dosewise.schema import ADMINISTRATION_COLUMNS, ADMINISTRATION_SCHEMA
+
+    out = []
+    for i, (site, region, day, band, first, second, booster) in enumerate(rows):
+        r = dict.fromkeys(ADMINISTRATION_COLUMNS)
+        r.update(record_id=i, site_id=site, station_no=1, administration_date=day, supplier="S", region=region,
+                 age_range=band, first_dose=first, second_dose=second, previous_infection=0,
+                 additional_booster_dose=booster, second_booster_dose=0,
+                 received_at=dt.datetime.combine(day, dt.time(12)), source_file="f")
+        out.append(tuple(r[c] for c in ADMINISTRATION_COLUMNS))
+    return spark.createDataFrame(out, ADMINISTRATION_SCHEMA)
+
+
+def test_growth_fit_recovers_a_known_curve(spark):
+    # Made-up daily first doses that follow a logistic curve exactly (capacity 100000, rate 0.05).
+    start = dt.date(2021, 1, 1)
+    capacity, rate, mid = 100_000.0, 0.05, 120
+    level = [capacity / (1 + np.exp(-rate * (t - mid))) for t in range(300)]
+    daily_doses = [int(round(b - a)) for a, b in zip([0.0] + level[:-1], level)]
+    rows = [(1, "AAA", start + dt.timedelta(days=t), "30-39", d, 0, 0) for t, d in enumerate(daily_doses)]
+    fit = models.growth_curves_of(_records_from(spark, rows)).collect()[0]
+    assert abs(fit.capacity - capacity) / capacity < 0.05
+    assert abs(fit.growth_rate - rate) / rate < 0.1
+    assert abs((fit.midpoint_date - start).days - mid) <= 5
+
+
+def test_forecast_repeats_a_weekly_pattern(spark):
+    # Made-up area-days with a strict weekly pattern: the forecast must continue it.
+    start = dt.date(2021, 3, 1)
+    pattern = [10, 20, 30, 40, 50, 5, 0]
+    days = spark.createDataFrame(
+        [("AAA", start + dt.timedelta(days=t), pattern[t % 7]) for t in range(70)],
+        "region string, administration_date date, day_doses bigint",
+    )
+    out = models.dose_forecast_of(days).orderBy("forecast_date").collect()
+    assert len(out) == 28
+    for r in out:
+        assert r.forecast_doses == pattern[(r.forecast_date - start).days % 7]
+
+
+def test_clusters_separate_distinct_profiles(spark):
+    # Made-up sites: three give only first doses to children, three only boosters to the oldest.
+    day = dt.date(2021, 6, 1)
+    rows = [(s, "AAA", day, "0-12", 100, 0, 0) for s in (1, 2, 3)]
+    rows += [(s, "AAA", day, "90+", 0, 0, 100) for s in (4, 5, 6)]
+    sites = spark.createDataFrame(
+        [(s, "AAA", "Hospital") for s in range(1, 8)], "site_id bigint, region string, site_type string"
+    )
+    out = {r.site_id: r.cluster for r in models.site_clusters_of(_records_from(spark, rows), sites, k=2).collect()}
+    assert out[1] == out[2] == out[3] and out[4] == out[5] == out[6] and out[1] != out[4]
+    assert out[7] is None
