@@ -159,19 +159,33 @@ def start_dedup_records(records: DataFrame, paths: StreamPaths, available_now: b
     return _start(deduped.writeStream.format("parquet").option("path", paths.output), paths, available_now)
 
 
+VERSION_SCHEMA = T.StructType(
+    list(ADMINISTRATION_SCHEMA.fields) + [T.StructField("administration_month", T.DateType())]
+)
+
+
 def merge_latest_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     """Store, for the keys ``batch`` touches, the winner among the batch and the versions stored before it.
 
-    Only versions from earlier batches are read, so running the same batch
-    again writes the same partition again.
+    Versions are partitioned by administration month (part of the natural
+    key), so a batch reads only the months it touches. Only versions from
+    earlier batches are read, so running the same batch again writes the
+    same partitions again.
     """
     spark = batch.sparkSession
+    month = F.trunc("administration_date", "month")
     rows = batch.select(*ADMINISTRATION_COLUMNS)
-    stored = read_ledger(spark, paths.output, ADMINISTRATION_SCHEMA, before=batch_id).drop("batch_id")
+    months = [r[0] for r in rows.select(month).distinct().collect()]
+    stored = read_ledger(spark, paths.output, VERSION_SCHEMA, before=batch_id)
+    known = [m for m in months if m is not None]
+    in_months = F.col("administration_month").isin(known) if known else F.lit(False)
+    if None in months:
+        in_months = in_months | F.col("administration_month").isNull()
+    stored = stored.filter(in_months).select(*ADMINISTRATION_COLUMNS)
     keys = rows.select(*NATURAL_KEY).distinct()
     touched = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in NATURAL_KEY], "left_semi")
     merged = latest_per_key(rows.unionByName(touched), NATURAL_KEY, ("received_at", "record_id"))
-    write_batch(merged, paths.output, batch_id)
+    write_batch(merged.withColumn("administration_month", month), paths.output, batch_id, ("administration_month",))
 
 
 def start_latest_record_upsert(records: DataFrame, paths: StreamPaths, available_now: bool = False) -> StreamingQuery:
@@ -189,7 +203,7 @@ def start_latest_record_upsert(records: DataFrame, paths: StreamPaths, available
 
 def latest_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The merged table: one row per natural key, the latest received version."""
-    versions = read_ledger(spark, paths.output, ADMINISTRATION_SCHEMA).drop("batch_id")
+    versions = read_ledger(spark, paths.output, VERSION_SCHEMA).select(*ADMINISTRATION_COLUMNS)
     return latest_per_key(versions, NATURAL_KEY, ("received_at", "record_id")).select(*ADMINISTRATION_COLUMNS)
 
 

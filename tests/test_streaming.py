@@ -87,7 +87,7 @@ def test_replayed_batch_changes_nothing(spark):
     _run(spark, rs.start_latest_record_upsert, source, paths, files_per_batch=1)
     before = sorted(spark_rows(rs.latest_records(spark, paths)), key=str)
     # Replay the last batch by hand, as a restart after a failed commit would.
-    ledger = read_ledger(spark, paths.output, ADMINISTRATION_SCHEMA)
+    ledger = read_ledger(spark, paths.output, rs.VERSION_SCHEMA)
     last = ledger.agg(F.max("batch_id")).first()[0]
     last_file = sorted(os.listdir(source))[-1]
     batch = spark.read.schema(ADMINISTRATION_SCHEMA).parquet(os.path.join(source, last_file))
