@@ -253,6 +253,7 @@ SITE_DAY_SCHEMA = T.StructType(
         T.StructField("administration_date", T.DateType()),
         T.StructField("doses", T.LongType()),
         T.StructField("crossing_record_id", T.LongType()),
+        T.StructField("administration_month", T.DateType()),
     ]
 )
 
@@ -273,7 +274,10 @@ def start_site_threshold_alerts(
     def track(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.select(*key, "record_id", "received_at", record_doses().alias("d"))
-        versions = read_ledger(spark, paths.output, SITE_DAY_SCHEMA, before=batch_id)
+        months = [r[0] for r in events.select(F.trunc("administration_date", "month")).distinct().collect()]
+        versions = read_ledger(spark, paths.output, SITE_DAY_SCHEMA, before=batch_id).filter(
+            F.col("administration_month").isin(months) if months else F.lit(False)
+        )
         prior = latest_per_key(versions, key, ("batch_id",)).select(
             *key, F.col("doses").alias("_prior"), F.col("crossing_record_id").alias("_prior_cross")
         )
@@ -292,7 +296,8 @@ def start_site_threshold_alerts(
             (F.first(F.coalesce("_prior", F.lit(0).cast("bigint"))) + F.sum("d")).alias("doses"),
             F.coalesce(F.first("_prior_cross"), F.min(crossing).getField("record_id")).alias("crossing_record_id"),
         )
-        write_batch(updated, paths.output, batch_id)
+        updated = updated.withColumn("administration_month", F.trunc("administration_date", "month"))
+        write_batch(updated, paths.output, batch_id, ("administration_month",))
 
     return _start(rows.writeStream.foreachBatch(track), paths, available_now)
 
