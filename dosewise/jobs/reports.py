@@ -118,16 +118,22 @@ def publish_supplier_profile(records: DataFrame, store: CollectionStore, view: s
     return read_collection(spark, store, COLLECTION_SUPPLIER_PROFILE, PROFILE_DOC_SCHEMA)
 
 
-def publish_all_reports(records: DataFrame, store: CollectionStore) -> DataFrame:
+def publish_all_reports(records: DataFrame, store: CollectionStore, cache_snapshot: bool = True) -> DataFrame:
     """Run the four report jobs over one read of the records and return documents per collection.
 
-    The twelve report columns are read once and persisted (memory, spilling
-    to disk), so every job sees the same snapshot and the source is scanned
-    once; a lost cached block is recomputed from the immutable source files.
+    The records are bound once (one file listing, declared types), so every
+    job sees the same snapshot. With ``cache_snapshot`` the twelve report
+    columns are also scanned once and persisted (memory, spilling to disk);
+    a lost cached block is recomputed from the same immutable files. On very
+    large inputs pass ``cache_snapshot=False``: each job then scans only its
+    own four or five columns of that snapshot, which reads fewer bytes than
+    writing and rereading a cache of all twelve.
     Any failing job fails the run; rerunning overwrites every collection.
     """
     spark = records.sparkSession
-    snapshot = records.select(*FEED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    snapshot = records.select(*FEED_COLUMNS)
+    if cache_snapshot:
+        snapshot = snapshot.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         publish_zone_averages(snapshot, store)
         publish_top_doses(snapshot, store)

@@ -58,3 +58,10 @@ def test_empty_result_keeps_its_shape(spark):
     assert out.count() == 0
     assert out.columns == ["geo_region", "avg_males", "avg_females"]
     assert os.path.isdir(store.path("GeoRegionMalesFemales"))
+
+
+def test_uncached_snapshot_gives_the_same_collections(spark):
+    records = read_administrations(spark, odd_dir())
+    cached = dict(spark_rows(jobs.publish_all_reports(records, _store())))
+    uncached = dict(spark_rows(jobs.publish_all_reports(records, _store(), cache_snapshot=False)))
+    assert cached == uncached
