@@ -140,3 +140,19 @@ def test_repartitioning_changes_nothing(spark):
         a = sorted(spark_rows(fn(records)), key=str)
         b = sorted(spark_rows(fn(records.repartition(13))), key=str)
         assert a == b
+
+
+def test_percentages_are_null_or_within_bounds(spark):
+    records = read_administrations(spark, sf_dir("sf0.01"))
+    for (_, p, _) in spark_rows(reports.booster_share_of(records)):
+        assert p is None or 0.0 <= p <= 100.0
+
+
+def test_every_pair_comes_from_both_lists(spark):
+    records = read_administrations(spark, sf_dir("sf0.01"))
+    first = set(spark_rows(reports.top_doses(records, "first_dose")))
+    second = set(spark_rows(reports.top_doses(records, "second_dose")))
+    pairs = spark_rows(reports.dose_pairs(reports.top_doses(records, "first_dose"), reports.top_doses(records, "second_dose")))
+    assert len(pairs) == len(set(pairs))
+    for d, f, rf, s, rs in pairs:
+        assert (d, f, rf) in first and (d, s, rs) in second
