@@ -92,27 +92,6 @@ def top_days_per_region(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return ranked.filter(F.col("rank") <= k).select("region", "rank", "administration_date", "day_doses")
 
 
-def dense_region_days(days: DataFrame) -> DataFrame:
-    """Fill each region's calendar from its first to its last date, missing days as 0 doses.
-
-    ``present`` marks the days that had records. One row per region and
-    calendar day: bounded by regions times the campaign length.
-    """
-    spans = days.groupBy("region").agg(
-        F.min("administration_date").alias("_first"), F.max("administration_date").alias("_last")
-    )
-    calendar = spans.select(
-        "region", "_first", F.explode(F.sequence("_first", "_last")).alias("administration_date")
-    )
-    return calendar.join(days.withColumn("present", F.lit(True)), ["region", "administration_date"], "left").select(
-        "region",
-        "administration_date",
-        "_first",
-        F.coalesce("day_doses", F.lit(0).cast("bigint")).alias("day_doses"),
-        F.coalesce("present", F.lit(False)).alias("present"),
-    )
-
-
 def _median_of_sorted_expr(arr, length: int):
     """Median of a sorted array of ``length`` values (NULL while the array is shorter)."""
     low = F.try_element_at(arr, F.lit((length + 1) // 2))
