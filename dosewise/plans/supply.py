@@ -244,3 +244,42 @@ per AS (SELECT site_id, arg_max(administration_date, (day_doses, -epoch(administ
         FROM days GROUP BY site_id)
 SELECT *, CASE WHEN median_day_doses > 0 THEN peak_doses / median_day_doses END AS peak_ratio FROM per
 """
+
+
+def delivery_lot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manufacturing lot and area code: doses delivered, doses returned or transferred out, net and returned share.
+
+    Negative delivery rows are returns or transfers. Lots with a NULL code are
+    grouped together under NULL. ``returned_share`` = returned / delivered,
+    NULL when nothing was delivered.
+    """
+    deliveries = read_table(spark, data_dir, "deliveries")
+    amount = F.col("doses_delivered").cast("bigint")
+    per_lot = deliveries.groupBy("lot_code", "region").agg(
+        sum_long(F.when(amount > 0, amount)).alias("delivered"),
+        sum_long(F.when(amount < 0, -amount)).alias("returned"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    return per_lot.select(
+        "lot_code",
+        "region",
+        "delivered",
+        "returned",
+        (F.col("delivered") - F.col("returned")).alias("net_doses"),
+        "deliveries",
+        F.try_divide(F.col("returned"), F.col("delivered")).cast("double").alias("returned_share"),
+    )
+
+
+DELIVERY_LOT_USAGE_SQL = """
+SELECT lot_code, region, delivered, returned, delivered - returned AS net_doses, deliveries,
+       CAST(returned AS DOUBLE) / NULLIF(delivered, 0) AS returned_share
+FROM (
+  SELECT lot_code, region,
+         CAST(COALESCE(SUM(CASE WHEN doses_delivered > 0 THEN doses_delivered END), 0) AS BIGINT) AS delivered,
+         CAST(COALESCE(SUM(CASE WHEN doses_delivered < 0 THEN -CAST(doses_delivered AS BIGINT) END), 0) AS BIGINT)
+           AS returned,
+         COUNT(*) AS deliveries
+  FROM deliveries GROUP BY lot_code, region
+)
+"""

@@ -45,6 +45,7 @@ CASES = [
     (supply.site_activity_ranking, supply.SITE_ACTIVITY_RANKING_SQL),
     (supply.second_dose_completion_by_region, supply.SECOND_DOSE_COMPLETION_BY_REGION_SQL),
     (supply.site_daily_peaks, supply.SITE_DAILY_PEAKS_SQL),
+    (supply.delivery_lot_usage, supply.DELIVERY_LOT_USAGE_SQL),
     (profiles.supplier_zone_booster_share, profiles.SUPPLIER_ZONE_BOOSTER_SHARE_SQL),
 ]
 
