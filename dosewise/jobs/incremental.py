@@ -61,9 +61,10 @@ def _with_month(schema: T.StructType) -> T.StructType:
 
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
+    if MONTH not in df.columns:
+        df = df.withColumn(MONTH, month_start("administration_date"))
     (
-        df.withColumn(MONTH, month_start("administration_date"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
         .parquet(path)
@@ -109,9 +110,20 @@ class DailyTotalsState:
             .select(*TOTALS_SCHEMA.fieldNames())
             .join(pairs, ["administration_date", "region"], "left_anti")
         )
-        refreshed = kept.unionByName(fresh.select(*TOTALS_SCHEMA.fieldNames())).checkpoint()
+        # One marker row (NULL date and area) per touched month, so that a month
+        # left without totals is still replaced; readers skip marker rows.
+        markers = pairs.select(month_start("administration_date").alias(MONTH)).distinct()
+        for field in TOTALS_SCHEMA.fields:
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+        refreshed = (
+            kept.unionByName(fresh.select(*TOTALS_SCHEMA.fieldNames()))
+            .withColumn(MONTH, month_start("administration_date"))
+            .unionByName(markers)
+            .checkpoint()
+        )
         _overwrite_partitions(refreshed, self.totals)
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
         """The stored daily totals."""
-        return _read(spark, self.totals, _with_month(TOTALS_SCHEMA)).select(*TOTALS_SCHEMA.fieldNames())
+        stored = _read(spark, self.totals, _with_month(TOTALS_SCHEMA))
+        return stored.filter(F.col("administration_date").isNotNull()).select(*TOTALS_SCHEMA.fieldNames())

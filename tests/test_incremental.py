@@ -51,3 +51,22 @@ def test_feed_ingest_batches_and_replay(spark):
     registered = {r.file_name: r.resend_of for r in ingest.registered_files(spark).collect()}
     assert set(registered) == set(files)
     assert {f for f, src in registered.items() if src is not None} == resent
+
+
+def test_a_month_emptied_by_a_correction_is_cleared(spark):
+    from dosewise.schema import ADMINISTRATION_COLUMNS, ADMINISTRATION_SCHEMA
+
+    # Made-up records: a record, then its correction that moves the area to NULL.
+    def row(rid, region, received):
+        r = dict.fromkeys(ADMINISTRATION_COLUMNS)
+        r.update(record_id=rid, site_id=1, station_no=1, administration_date=dt.date(2021, 4, 2), supplier="S",
+                 age_range="30-39", region=region, first_dose=5, received_at=received, source_file="f")
+        return tuple(r[c] for c in ADMINISTRATION_COLUMNS)
+
+    state = DailyTotalsState(tempfile.mkdtemp(prefix="refresh-"))
+    first = spark.createDataFrame([row(1, "LMB", dt.datetime(2021, 4, 3))], ADMINISTRATION_SCHEMA)
+    state.apply_batch(first, 0)
+    assert [(r.region, r.total_doses) for r in state.daily_totals(spark).collect()] == [("LMB", 5)]
+    fix = spark.createDataFrame([row(2, None, dt.datetime(2021, 4, 5))], ADMINISTRATION_SCHEMA)
+    state.apply_batch(fix, 1)
+    assert state.daily_totals(spark).count() == 0
