@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dosewise.sinks.tables import partition_counts, write_by_month_and_area
@@ -10,8 +13,14 @@ from dosewise.workspace import shared_path
 
 
 def administrations_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every record in a folder partitioned by month and area; rows per stored partition."""
-    path = shared_path(spark, "tables", "administrations_by_month_area")
+    """Store every record in a folder partitioned by month and area; rows per stored partition.
+
+    The folder lives under the shared folder, one per source folder (named by
+    a hash of its path), so rerunning on the same source replaces the same
+    partitions while another source never mixes into it.
+    """
+    source_key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    path = shared_path(spark, "tables", "administrations_by_month_area", source_key)
     write_by_month_and_area(read_administrations(spark, data_dir), path)
     return partition_counts(spark, path)
 
