@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dosewise.functions import calendar_date, lag_days, record_doses
 from dosewise.operators import latest_per_key
+from dosewise.operators.running import first_threshold_crossings
 from dosewise.schema import ADMINISTRATION_COLUMNS, ADMINISTRATION_SCHEMA, NATURAL_KEY
 from dosewise.streaming.ledger import read_ledger, write_batch
 
@@ -266,7 +267,9 @@ def start_site_threshold_alerts(
     Each batch stores a new version of the site-days it touches: the doses so
     far and the crossing record, if any. Within a batch the running sum goes
     over the site-day's rows in (received_at, record_id) order, starting from
-    the stored total, so the crossing record is the first in that order.
+    the stored total, so the crossing record is the first in that order. The
+    running sums are range-partitioned (:func:`first_threshold_crossings`),
+    so one busy site-day does not land in a single task.
     """
     rows = distinct_record_stream(records.filter(F.col("administration_date").isNotNull()))
     key = ["site_id", "administration_date"]
@@ -282,19 +285,20 @@ def start_site_threshold_alerts(
             *key, F.col("doses").alias("_prior"), F.col("crossing_record_id").alias("_prior_cross")
         )
         prior = prior.join(events.select(*key).distinct(), key, "left_semi")
-        w = Window.partitionBy(*key).orderBy("received_at", "record_id").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
+        fresh = first_threshold_crossings(
+            events,
+            key,
+            ["received_at", "record_id"],
+            "d",
+            threshold,
+            start=prior.filter(F.col("_prior_cross").isNull()).select(*key, F.col("_prior").alias("_start")),
         )
-        running = events.join(prior, key, "left").withColumn(
-            "_run", F.coalesce("_prior", F.lit(0).cast("bigint")) + F.sum("d").over(w)
-        )
-        crossing = F.when(
-            F.col("_prior_cross").isNull() & (F.col("_run") >= threshold),
-            F.struct("received_at", "record_id"),
-        )
-        updated = running.groupBy(*key).agg(
-            (F.first(F.coalesce("_prior", F.lit(0).cast("bigint"))) + F.sum("d")).alias("doses"),
-            F.coalesce(F.first("_prior_cross"), F.min(crossing).getField("record_id")).alias("crossing_record_id"),
+        updated = fresh.join(prior, key, "left").select(
+            *key,
+            F.when(F.col("_prior_cross").isNull(), F.col("_total"))
+            .otherwise(F.col("_prior") + F.col("_total"))
+            .alias("doses"),
+            F.coalesce(F.col("_prior_cross"), F.col("_crossing").getField("record_id")).alias("crossing_record_id"),
         )
         updated = updated.withColumn("administration_month", F.trunc("administration_date", "month"))
         write_batch(updated, paths.output, batch_id, ("administration_month",))
