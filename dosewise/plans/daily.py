@@ -26,11 +26,17 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_days(current_rows: DataFrame) -> DataFrame:
-    """``day_doses`` per (region, administration_date), both non-NULL."""
+    """``day_doses`` per (region, administration_date), both non-NULL, from current records.
+
+    This small table (one row per area and day) is the input of the series
+    below; compute it once and pass it to several ``*_of`` functions when
+    building more than one series from the same records.
+    """
+    doses = F.col("doses") if "doses" in current_rows.columns else record_doses()
     return (
         current_rows.filter(F.col("region").isNotNull() & F.col("administration_date").isNotNull())
         .groupBy("region", "administration_date")
-        .agg(F.sum("doses").alias("day_doses"))
+        .agg(F.sum(doses).alias("day_doses"))
     )
 
 
@@ -54,7 +60,11 @@ def daily_region_doses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_region_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of doses per area code over its dates; corrections can make it fall."""
-    days = region_days(current(spark, data_dir))
+    return cumulative_of(region_days(current(spark, data_dir)))
+
+
+def cumulative_of(days: DataFrame) -> DataFrame:
+    """``cumulative_doses``: running sum of ``day_doses`` per region in date order."""
     w = Window.partitionBy("region").orderBy("administration_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -63,7 +73,11 @@ def cumulative_region_doses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_change_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day change of doses per area code against its previous date present."""
-    days = region_days(current(spark, data_dir))
+    return daily_change_of(region_days(current(spark, data_dir)))
+
+
+def daily_change_of(days: DataFrame) -> DataFrame:
+    """``previous_date`` and ``change`` against the region's previous date present."""
     w = Window.partitionBy("region").orderBy("administration_date")
     return days.select(
         "region",
@@ -76,9 +90,12 @@ def daily_change_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_7day_average_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-calendar-day moving average of daily doses per area code; missing days count as 0."""
-    days = region_days(current(spark, data_dir)).withColumn(
-        "_day", F.unix_date("administration_date")
-    )
+    return rolling_average_of(region_days(current(spark, data_dir)))
+
+
+def rolling_average_of(days: DataFrame) -> DataFrame:
+    """``avg_7d``: the region's doses over the seven calendar days ending on the date, divided by 7."""
+    days = days.withColumn("_day", F.unix_date("administration_date"))
     w = Window.partitionBy("region").orderBy("_day").rangeBetween(-6, 0)
     return days.select(
         "region", "administration_date", "day_doses", (F.sum("day_doses").over(w) / F.lit(7.0)).alias("avg_7d")
@@ -87,7 +104,11 @@ def rolling_7day_average_by_region(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_days_per_region(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` days with the most doses in each area code, ties to the earlier date."""
-    days = region_days(current(spark, data_dir))
+    return top_days_of(region_days(current(spark, data_dir)), k)
+
+
+def top_days_of(days: DataFrame, k: int = 5) -> DataFrame:
+    """Per region, ranks 1..k of its days by ``day_doses`` descending, then date ascending."""
     ranked = rank_within(days, ["region"], [F.col("day_doses").desc(), F.col("administration_date").asc()], "rank")
     return ranked.filter(F.col("rank") <= k).select("region", "rank", "administration_date", "day_doses")
 
