@@ -123,6 +123,10 @@ class DailyTotalsState:
         )
         _overwrite_partitions(refreshed, self.totals)
 
+    def current_records(self, spark: SparkSession) -> DataFrame:
+        """The stored current version of every natural key seen so far (reusable by other series)."""
+        return _read(spark, self.current, _with_month(ADMINISTRATION_SCHEMA)).select(*ADMINISTRATION_COLUMNS)
+
     def daily_totals(self, spark: SparkSession) -> DataFrame:
         """The stored daily totals."""
         stored = _read(spark, self.totals, _with_month(TOTALS_SCHEMA))

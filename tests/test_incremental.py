@@ -28,6 +28,7 @@ def test_daily_totals_refresh_matches_full_recompute(spark):
         state.apply_batch(batch, batch_id)
     expected = _sorted(daily_region_doses_of(current_records(records)))
     assert _sorted(state.daily_totals(spark)) == expected
+    assert _sorted(state.current_records(spark)) == _sorted(current_records(records))
     # Rerun the last batch, as after a stop before its completion was recorded.
     last = records.filter(F.col("received_at") >= F.lit(cuts[2]))
     state.apply_batch(last, 2)
