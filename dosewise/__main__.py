@@ -15,6 +15,7 @@ import importlib
 from pyspark.sql import SparkSession
 
 MODULES = (
+    "dosewise.jobs.cleaning",
     "dosewise.plans.reports",
     "dosewise.plans.profiles",
     "dosewise.plans.quality",

@@ -71,6 +71,31 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
     )
 
 
+def merge_current_records(batch: DataFrame, path: str) -> DataFrame:
+    """Merge record rows into the natural-key table at ``path`` and return the merged months.
+
+    The table is partitioned by administration month; only the months the
+    rows touch are read and replaced. For each natural key (NULL equal to
+    NULL) the row received last, then with the largest record id, is kept, so
+    merging the same rows again changes nothing. The merged months are
+    checkpointed before they replace the stored ones.
+    """
+    spark = batch.sparkSession
+    rows = batch.select(*ADMINISTRATION_COLUMNS)
+    months = rows.select(month_start("administration_date").alias(MONTH)).distinct()
+    stored = _null_safe_semi(_read(spark, path, _with_month(ADMINISTRATION_SCHEMA)), months, [MONTH]).select(
+        *ADMINISTRATION_COLUMNS
+    )
+    merged = latest_per_key(stored.unionByName(rows), NATURAL_KEY, ("received_at", "record_id")).checkpoint()
+    _overwrite_partitions(merged, path)
+    return merged
+
+
+def read_current_records(spark: SparkSession, path: str) -> DataFrame:
+    """The natural-key table kept by :func:`merge_current_records`."""
+    return _read(spark, path, _with_month(ADMINISTRATION_SCHEMA)).select(*ADMINISTRATION_COLUMNS)
+
+
 class DailyTotalsState:
     """The stored current records and daily totals of an incremental refresh."""
 
@@ -101,8 +126,7 @@ class DailyTotalsState:
             recorded = read_ledger(spark, self.touched, PAIR_SCHEMA).filter(F.col("batch_id") == batch_id)
         pairs = recorded.drop("batch_id")
 
-        merged = latest_per_key(current.unionByName(rows), NATURAL_KEY, ("received_at", "record_id")).checkpoint()
-        _overwrite_partitions(merged, self.current)
+        merged = merge_current_records(rows, self.current)
 
         fresh = daily_region_doses_of(merged).join(pairs, ["administration_date", "region"], "left_semi")
         kept = (
@@ -125,7 +149,7 @@ class DailyTotalsState:
 
     def current_records(self, spark: SparkSession) -> DataFrame:
         """The stored current version of every natural key seen so far (reusable by other series)."""
-        return _read(spark, self.current, _with_month(ADMINISTRATION_SCHEMA)).select(*ADMINISTRATION_COLUMNS)
+        return read_current_records(spark, self.current)
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
         """The stored daily totals."""

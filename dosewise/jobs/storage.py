@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dosewise.sinks.tables import partition_counts, write_by_month_and_area
 from dosewise.sources import read_administrations
-from dosewise.workspace import shared_path
+from dosewise.workspace import shared_path, source_key
 
 
 def administrations_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +17,7 @@ def administrations_partitioned_write(spark: SparkSession, data_dir: str) -> Dat
     a hash of its path), so rerunning on the same source replaces the same
     partitions while another source never mixes into it.
     """
-    source_key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
-    path = shared_path(spark, "tables", "administrations_by_month_area", source_key)
+    path = shared_path(spark, "tables", "administrations_by_month_area", source_key(data_dir))
     write_by_month_and_area(read_administrations(spark, data_dir), path)
     return partition_counts(spark, path)
 

@@ -18,8 +18,8 @@ def csv_feed_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_feed_inferred(read_table(spark, data_dir, "feed_lines"))
 
 
-def feed_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected export line with the first rule it breaks."""
+def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected export line with the first rule it breaks (nothing stored)."""
     return feeds.quarantine(read_table(spark, data_dir, "feed_lines"))
 
 

@@ -57,8 +57,8 @@ def quality_flags(records: DataFrame, areas: DataFrame) -> DataFrame:
     return flags.withColumn("failed", _any([F.col(n) for n in names]))
 
 
-def record_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records failing at least one field rule, one row per record id, with the rule flags."""
+def failing_record_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records failing at least one field rule, one row per record id, with the rule flags (nothing stored)."""
     flags = quality_flags(read_administrations(spark, data_dir), read_table(spark, data_dir, "areas"))
     return distinct_records(flags.filter("failed")).drop("failed")
 
@@ -166,8 +166,8 @@ def redelivered_row_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(read_administrations(spark, data_dir))
 
 
-def latest_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest received version of each natural key, all columns of the kept row."""
+def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest received version of each natural key, all columns of the kept row (nothing stored)."""
     return current_records(read_administrations(spark, data_dir))
 
 

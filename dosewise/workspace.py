@@ -8,6 +8,7 @@ session without the setting gets a fresh temporary folder instead.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -31,3 +32,8 @@ def shared_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, e.g. ``shared_path(spark, "collections", "zone_job")``."""
     return os.path.join(shared_root(spark), "dosewise", *parts)
+
+
+def source_key(data_dir: str) -> str:
+    """A short stable name for a source folder, so outputs of different sources never mix."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]

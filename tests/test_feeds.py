@@ -5,18 +5,20 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dosewise.jobs import cleaning
 from dosewise.plans import feeds as feed_plans
 from dosewise.sources import feeds
 from tests.conftest import assert_same, odd_dir, sf_dir, spark_rows
 
 CASES = [
     (feed_plans.csv_feed_read_declared, feeds.CSV_FEED_READ_DECLARED_SQL),
-    (feed_plans.feed_validation_quarantine, feeds.FEED_VALIDATION_QUARANTINE_SQL),
+    (feed_plans.rejected_feed_lines, feeds.FEED_VALIDATION_QUARANTINE_SQL),
+    (cleaning.feed_validation_quarantine, feeds.FEED_VALIDATION_QUARANTINE_SQL),
     (feed_plans.feed_file_summary, feeds.FEED_FILE_SUMMARY_SQL),
 ]
 
 
-@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("fn,sql", CASES, ids=[f"{c[0].__module__.split('.')[-1]}.{c[0].__name__}" for c in CASES])
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_feed_queries_match_expected_sql(spark, fn, sql, where):
     data = sf_dir(where) if where != "odd" else odd_dir()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from dosewise.jobs import cleaning
 from dosewise.plans import daily, profiles, quality, supply
 from tests.conftest import assert_same, odd_dir, sf_dir
 
@@ -17,7 +18,8 @@ CASES = [
     (profiles.top_k_second_booster, profiles.TOP_K_SECOND_BOOSTER_SQL),
     (profiles.supplier_active_periods, profiles.SUPPLIER_ACTIVE_PERIODS_SQL),
     (profiles.supplier_name_variants, profiles.SUPPLIER_NAME_VARIANTS_SQL),
-    (quality.record_quality_flags, quality.RECORD_QUALITY_FLAGS_SQL),
+    (quality.failing_record_flags, quality.RECORD_QUALITY_FLAGS_SQL),
+    (cleaning.record_quality_flags, quality.RECORD_QUALITY_FLAGS_SQL),
     (quality.null_profile_by_column, quality.NULL_PROFILE_BY_COLUMN_SQL),
     (quality.negative_correction_totals, quality.NEGATIVE_CORRECTION_TOTALS_SQL),
     (quality.reporting_lag_by_region, quality.REPORTING_LAG_BY_REGION_SQL),
@@ -25,7 +27,8 @@ CASES = [
     (quality.site_region_mismatch, quality.SITE_REGION_MISMATCH_SQL),
     (quality.region_name_code_conflicts, quality.REGION_NAME_CODE_CONFLICTS_SQL),
     (quality.redelivered_row_dedup, quality.REDELIVERED_ROW_DEDUP_SQL),
-    (quality.latest_record_upsert, quality.LATEST_RECORD_UPSERT_SQL),
+    (quality.latest_versions, quality.LATEST_RECORD_UPSERT_SQL),
+    (cleaning.latest_record_upsert, quality.LATEST_RECORD_UPSERT_SQL),
     (daily.daily_region_doses, daily.DAILY_REGION_DOSES_SQL),
     (daily.cumulative_region_doses, daily.CUMULATIVE_REGION_DOSES_SQL),
     (daily.daily_change_per_region, daily.DAILY_CHANGE_PER_REGION_SQL),
@@ -50,7 +53,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("fn,sql", CASES, ids=[f"{c[0].__module__.split('.')[-1]}.{c[0].__name__}" for c in CASES])
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_query_matches_expected_sql(spark, fn, sql, where):
     data = sf_dir(where) if where != "odd" else odd_dir()
