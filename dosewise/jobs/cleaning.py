@@ -36,11 +36,11 @@ def latest_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_checked_records(records: DataFrame, areas: DataFrame, path: str) -> None:
     """Store distinct records with their rule flags, split into ``outcome=clean`` and ``outcome=quarantine``.
 
-    One pass and one write: the outcome is a partition column, so the clean
-    table and the quarantine table are the two partitions of ``path``.
+    One record-id shuffle, a broadcast join with the area list and one write:
+    the outcome is a partition column, so the clean table and the quarantine
+    table are the two partitions of ``path``.
     """
-    flagged = distinct_records(quality_flags(records, areas).select("record_id", *FLAG_COLUMNS, "failed"))
-    checked = distinct_records(records).join(flagged, "record_id").withColumn(
+    checked = quality_flags(distinct_records(records), areas, keep_columns=True).withColumn(
         "outcome", F.when(F.col("failed"), F.lit("quarantine")).otherwise(F.lit("clean"))
     )
     checked.drop("failed").write.mode("overwrite").partitionBy("outcome").parquet(path)

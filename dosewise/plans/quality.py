@@ -30,9 +30,12 @@ def _all(conds):
     return reduce(lambda a, b: a & b, conds)
 
 
-def quality_flags(records: DataFrame, areas: DataFrame) -> DataFrame:
+def quality_flags(records: DataFrame, areas: DataFrame, keep_columns: bool = False) -> DataFrame:
     """Every record with its five rule flags and ``failed`` (any flag set).
 
+    Returns ``record_id`` and the flags, or every record column as well with
+    ``keep_columns``.
+
     * ``missing_field``: a column other than ``remarks`` is NULL;
     * ``negative_count``: a non-NULL head or dose count is below 0;
     * ``sex_dose_mismatch``: all seven counts present and males + females
@@ -45,8 +48,9 @@ def quality_flags(records: DataFrame, areas: DataFrame) -> DataFrame:
     joined = records.join(area_rows, on=AREA_KEY, how="left")
     sexes = F.col("males").cast("bigint") + F.col("females").cast("bigint")
     doses = reduce(lambda a, b: a + b, [F.col(c).cast("bigint") for c in DOSE_COLUMNS])
+    kept = [F.col(c) for c in ADMINISTRATION_COLUMNS] if keep_columns else [F.col("record_id")]
     flags = joined.select(
-        "record_id",
+        *kept,
         _any([F.col(c).isNull() for c in ADMINISTRATION_COLUMNS if c != "remarks"]).alias("missing_field"),
         F.coalesce(_any([F.col(c) < 0 for c in COUNT_COLUMNS]), F.lit(False)).alias("negative_count"),
         F.coalesce(sexes != doses, F.lit(False)).alias("sex_dose_mismatch"),

@@ -65,3 +65,18 @@ def test_uncached_snapshot_gives_the_same_collections(spark):
     cached = dict(spark_rows(jobs.publish_all_reports(records, _store())))
     uncached = dict(spark_rows(jobs.publish_all_reports(records, _store(), cache_snapshot=False)))
     assert cached == uncached
+
+
+def test_checked_records_split_every_record_once(spark):
+    from dosewise.jobs.cleaning import clean_records, write_checked_records
+    from dosewise.sources.tables import read_table
+
+    records = read_administrations(spark, odd_dir())
+    path = tempfile.mkdtemp(prefix="checked-")
+    write_checked_records(records, read_table(spark, odd_dir(), "areas"), path)
+    clean = {r.record_id for r in clean_records(spark, path).select("record_id").collect()}
+    stored = spark.read.parquet(path)
+    quarantined = {r.record_id for r in stored.filter("outcome = 'quarantine'").select("record_id").collect()}
+    every = {r.record_id for r in records.select("record_id").distinct().collect()}
+    assert clean.isdisjoint(quarantined) and clean | quarantined == every
+    assert stored.count() == len(every)
