@@ -72,6 +72,7 @@ def test_raking_meets_both_margins(spark):
 
 
 def test_rake_distributed_agrees_with_local_solve(spark):
+    # Made-up seed cells and margins.
     seeds = spark.createDataFrame(
         [("A", "x", 1.0), ("A", "y", 2.0), ("B", "x", 3.0), ("B", "y", 4.0), ("C", "x", 0.5), ("C", "y", 9.0)],
         "region string, age_range string, seed double",

@@ -92,6 +92,7 @@ def test_supplier_profile(spark, edge):
 
 
 def test_overflowing_dose_sum_sorts_first(spark):
+    # Made-up records whose two doses add up past the 32-bit range.
     big = [
         (dt.date(2021, 1, 1), "S", "R", "90+", 0, 0, 2_000_000_000, 2_000_000_000, 0, 0, 1, "Lazio"),
         (dt.date(2021, 1, 1), "S", "Q", "0-12", 0, 0, 5, 5, 0, 0, 1, "Lazio"),
