@@ -44,3 +44,19 @@ def test_inferred_mode_guesses_types(spark):
     df = read_csv_inferred(spark, _write("a,b,c\n1,2021-01-01,x\n2,2021-01-02,y\n"))
     types = dict(df.dtypes)
     assert types["a"] == "int" and types["c"] == "string"
+
+
+def test_report_jobs_run_on_a_csv_export(spark):
+    from dosewise.jobs.reports import publish_all_reports
+    from dosewise.sinks import CollectionStore
+    from tests.test_golden import EDGE
+
+    header = (
+        "administration_date,supplier,region,age_range,males,females,first_dose,second_dose,"
+        "previous_infection,additional_booster_dose,ISTAT_regional_code,region_name\n"
+    )
+    records = read_csv_declared(spark, _write(header + EDGE))
+    counts = dict(publish_all_reports(records, CollectionStore(root=tempfile.mkdtemp(prefix="csv-store-"))).collect())
+    assert counts["GeoRegionMalesFemales"] == 6
+    assert counts["SupplierISTAT"] == 3
+    assert counts["PercentageBoosterPrevious"] == 3
