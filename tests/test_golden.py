@@ -157,3 +157,14 @@ def test_every_pair_comes_from_both_lists(spark):
     assert len(pairs) == len(set(pairs))
     for d, f, rf, s, rs in pairs:
         assert (d, f, rf) in first and (d, s, rs) in second
+
+
+def test_two_level_top_k_gives_the_same_rows(spark):
+    from dosewise.operators import top_k
+
+    records = read_administrations(spark, sf_dir("sf0.01")).repartition(24)
+    order = ["first_dose", "administration_date", "region", "record_id"]
+    ordering = [records[order[0]].desc_nulls_last()] + order[1:]
+    plain = spark_rows(top_k(records.select(*order), ordering, 100, spread=0))
+    spread = spark_rows(top_k(records.select(*order), ordering, 100, spread=5))
+    assert plain == spread and len(plain) == 100
