@@ -111,10 +111,53 @@ def start_daily_region_totals(
             F.max("received_at").alias("last_received"),
         )
         write_batch(sums, paths.output, batch_id)
+        emit_closed_days(batch.sparkSession, paths, batch_id, allowance_days)
 
     return _start(distinct_record_stream(on_time).writeStream.foreachBatch(contribute), paths, available_now)
 
 
+CLOSED_SCHEMA = T.StructType(
+    [
+        T.StructField("administration_date", T.DateType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("doses", T.LongType()),
+        T.StructField("records", T.LongType()),
+    ]
+)
+
+
+def closed_path(paths: StreamPaths) -> str:
+    return os.path.join(os.path.dirname(paths.output), "closed_days")
+
+
+def emit_closed_days(spark: SparkSession, paths: StreamPaths, batch_id: int, allowance_days: int = 7) -> None:
+    """Write, once, the totals of days whose allowance has passed by the latest receipt time counted so far.
+
+    Reads the contributions up to ``batch_id`` and the days already emitted
+    by earlier batches; a replayed batch rewrites the same partition.
+    """
+    ledger = read_ledger(spark, paths.output, TOTALS_SCHEMA).filter(F.col("batch_id") <= batch_id)
+    now = ledger.agg(F.max("last_received")).first()[0]
+    if now is None:
+        return
+    closes = F.date_add("administration_date", allowance_days + 1).cast("timestamp_ntz")
+    totals = ledger.groupBy("administration_date", "region").agg(
+        F.sum("doses").alias("doses"), F.sum("records").alias("records")
+    )
+    emitted = read_ledger(spark, closed_path(paths), CLOSED_SCHEMA, before=batch_id).select(
+        "administration_date", "region"
+    )
+    newly = totals.filter(closes <= F.lit(now).cast("timestamp_ntz")).join(
+        emitted, ["administration_date", "region"], "left_anti"
+    )
+    write_batch(newly, closed_path(paths), batch_id)
+
+
+def closed_daily_region_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The day totals emitted so far, each once, when their allowance had passed."""
+    return read_ledger(spark, closed_path(paths), CLOSED_SCHEMA).drop("batch_id")
+
+
 def daily_region_totals(spark: SparkSession, paths: StreamPaths, allowance_days: int | None = None) -> DataFrame:
     """Fold the contributions into totals per (date, area).
 

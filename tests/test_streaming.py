@@ -122,3 +122,18 @@ def test_daily_totals_leave_out_late_rows_and_count_records_once(spark):
     assert [r[0] for r in spark_rows(spark.read.parquet(audit.output))] == [2]
     # The latest counted receipt (05-10 23:59) is before the day closes (05-11 00:00).
     assert spark_rows(rs.daily_region_totals(spark, totals, allowance_days=7)) == []
+    assert spark_rows(rs.closed_daily_region_totals(spark, totals)) == []
+
+
+def test_closed_days_are_emitted_once(spark):
+    records = _records(spark)
+    source = tempfile.mkdtemp(prefix="src-")
+    _stage(spark, records, source)
+    paths = rs.StreamPaths.under(tempfile.mkdtemp(prefix="closed-"), "totals")
+    _run(spark, rs.start_daily_region_totals, source, paths)
+    closed = spark_rows(rs.closed_daily_region_totals(spark, paths))
+    keys = [(r[0], r[1]) for r in closed]
+    assert len(keys) == len(set(keys)) and len(keys) > 0
+    final = {(r[0], r[1]): r for r in spark_rows(rs.daily_region_totals(spark, paths))}
+    for row in closed:
+        assert final[(row[0], row[1])] == row
