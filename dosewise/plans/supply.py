@@ -283,3 +283,90 @@ FROM (
   FROM deliveries GROUP BY lot_code, region
 )
 """
+
+
+def delivery_to_administration_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, supplier and administration day: how many days earlier the doses given were delivered.
+
+    Doses are used first in, first out. For each (region, supplier) the days
+    with current records (positive running total of doses administered,
+    ``cumulative_administered``) are matched with the first delivery date by
+    which the running total delivered had reached that amount
+    (``covering_delivery_date``); ``lag_days`` is the difference. NULL means
+    deliveries never covered the doses (a shortfall). Supplier texts match
+    exactly; deliveries with a NULL supplier are left out.
+
+    Both running totals are per-(region, supplier) series of one row per
+    day, so the match is a window over their union - no join of raw rows.
+    """
+    key = ["region", "supplier"]
+    by_day = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    delivered = (
+        read_table(spark, data_dir, "deliveries")
+        .filter(F.col("supplier").isNotNull())
+        .groupBy("region", "supplier", F.col("delivery_date").alias("day"))
+        .agg(sum_long("doses_delivered").alias("_d"))
+        .withColumn("_cum", F.sum("_d").over(by_day))
+        .withColumn("_reach", F.max("_cum").over(by_day))
+    )
+    administered = (
+        current(spark, data_dir)
+        .filter(
+            F.col("region").isNotNull() & F.col("supplier").isNotNull() & F.col("administration_date").isNotNull()
+        )
+        .groupBy("region", "supplier", F.col("administration_date").alias("day"))
+        .agg(F.sum("doses").alias("day_doses"))
+        .withColumn("cumulative_administered", F.sum("day_doses").over(by_day))
+    )
+    events = administered.select(
+        *key,
+        F.col("cumulative_administered").alias("_level"),
+        F.lit(0).alias("_kind"),
+        F.col("day").alias("administration_date"),
+        "day_doses",
+        "cumulative_administered",
+        F.lit(None).cast("date").alias("_delivery_day"),
+    ).unionByName(
+        delivered.select(
+            *key,
+            F.col("_reach").alias("_level"),
+            F.lit(1).alias("_kind"),
+            F.lit(None).cast("date").alias("administration_date"),
+            F.lit(None).cast("bigint").alias("day_doses"),
+            F.lit(None).cast("bigint").alias("cumulative_administered"),
+            F.col("day").alias("_delivery_day"),
+        )
+    )
+    ahead = Window.partitionBy(*key).orderBy("_level", "_kind", "_delivery_day").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing
+    )
+    matched = events.withColumn("covering_delivery_date", F.first("_delivery_day", ignorenulls=True).over(ahead))
+    return matched.filter((F.col("_kind") == 0) & (F.col("cumulative_administered") > 0)).select(
+        *key,
+        "administration_date",
+        "day_doses",
+        "cumulative_administered",
+        "covering_delivery_date",
+        F.datediff("administration_date", "covering_delivery_date").alias("lag_days"),
+    )
+
+
+DELIVERY_TO_ADMINISTRATION_LAG_SQL = f"""
+WITH {CURRENT_CTE_SQL},
+d AS (SELECT region, supplier, delivery_date AS day, CAST(SUM(doses_delivered) AS BIGINT) AS dv
+      FROM deliveries WHERE supplier IS NOT NULL GROUP BY 1, 2, 3),
+dc AS (SELECT *, SUM(dv) OVER w AS cum FROM d
+       WINDOW w AS (PARTITION BY region, supplier ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+dr AS (SELECT *, MAX(cum) OVER w AS reach FROM dc
+       WINDOW w AS (PARTITION BY region, supplier ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+a AS (SELECT region, supplier, administration_date, CAST(SUM({DOSES_SQL}) AS BIGINT) AS day_doses
+      FROM cur WHERE region IS NOT NULL AND supplier IS NOT NULL AND administration_date IS NOT NULL GROUP BY 1, 2, 3),
+ac AS (SELECT *, CAST(SUM(day_doses) OVER (PARTITION BY region, supplier ORDER BY administration_date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_administered FROM a)
+SELECT ac.region, ac.supplier, ac.administration_date, ac.day_doses, ac.cumulative_administered,
+       (SELECT MIN(dr.day) FROM dr WHERE dr.region = ac.region AND dr.supplier = ac.supplier
+          AND dr.reach >= ac.cumulative_administered) AS covering_delivery_date,
+       CAST(ac.administration_date - (SELECT MIN(dr.day) FROM dr WHERE dr.region = ac.region
+          AND dr.supplier = ac.supplier AND dr.reach >= ac.cumulative_administered) AS INTEGER) AS lag_days
+FROM ac WHERE ac.cumulative_administered > 0
+"""

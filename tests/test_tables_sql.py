@@ -49,6 +49,7 @@ CASES = [
     (supply.second_dose_completion_by_region, supply.SECOND_DOSE_COMPLETION_BY_REGION_SQL),
     (supply.site_daily_peaks, supply.SITE_DAILY_PEAKS_SQL),
     (supply.delivery_lot_usage, supply.DELIVERY_LOT_USAGE_SQL),
+    (supply.delivery_to_administration_lag, supply.DELIVERY_TO_ADMINISTRATION_LAG_SQL),
     (profiles.supplier_zone_booster_share, profiles.SUPPLIER_ZONE_BOOSTER_SHARE_SQL),
 ]
 
