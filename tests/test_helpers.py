@@ -30,3 +30,13 @@ def test_shared_paths_are_stable_per_source(spark):
     assert source_key("/data/a") == source_key("/data/a/")
     assert source_key("/data/a") != source_key("/data/b")
     assert shared_path(spark, "tables", "t").endswith("dosewise/tables/t")
+
+
+def test_command_line_runner_writes_a_job_result(spark, tmp_path):
+    from dosewise.__main__ import find_job, main
+    from tests.conftest import sf_dir
+
+    assert find_job("record_quality_flags").__module__ == "dosewise.jobs.cleaning"
+    out = str(tmp_path / "zone")
+    main(["zone_avg_males", sf_dir("sf0.001"), "--output", out])
+    assert spark.read.parquet(out).columns == ["geo_region", "avg_males"]
