@@ -12,8 +12,8 @@ def _ordering(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
-# Above this many input partitions the final top-k merge is split in two levels.
-TWO_LEVEL_TOP_K_PARTITIONS = 4096
+# Above this many input files the final top-k merge is split in two levels.
+TWO_LEVEL_TOP_K_FILES = 4096
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, spread: int | None = None) -> DataFrame:
@@ -22,16 +22,17 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, spread: int | No
     Give an order that covers every output column so the cut is deterministic.
     Spark plans sort + limit as ``TakeOrderedAndProject``: each task keeps its
     own best ``k`` and one task merges them, so ``k`` rows per input task
-    reach that one task. With very many input tasks (more than
-    ``TWO_LEVEL_TOP_K_PARTITIONS``, or when ``spread`` is given) the merge is
-    done in two levels: input tasks are dealt into ``spread`` groups, each
-    group keeps its best ``k`` (a ``row_number`` limit that Spark also applies
-    map-side), and the final merge sees ``spread * k`` rows.
+    reach that one task. With very many input files (more than
+    ``TWO_LEVEL_TOP_K_FILES``; listing them runs no job), or when ``spread``
+    is given, the merge is done in two levels: input tasks are dealt into
+    ``spread`` groups, each group keeps its best ``k`` (a ``row_number``
+    limit that Spark also applies map-side), and the final merge sees
+    ``spread * k`` rows.
     """
     ordering = _ordering(order)
     if spread is None:
-        partitions = df.rdd.getNumPartitions()
-        spread = int(partitions**0.5) if partitions > TWO_LEVEL_TOP_K_PARTITIONS else 0
+        files = len(df.inputFiles())
+        spread = int(files**0.5) if files > TWO_LEVEL_TOP_K_FILES else 0
     if spread and spread > 1:
         group = F.pmod(F.spark_partition_id(), F.lit(spread))
         w = Window.partitionBy("_topk_group").orderBy(*ordering)
