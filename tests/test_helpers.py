@@ -40,3 +40,13 @@ def test_command_line_runner_writes_a_job_result(spark, tmp_path):
     out = str(tmp_path / "zone")
     main(["zone_avg_males", sf_dir("sf0.001"), "--output", out])
     assert spark.read.parquet(out).columns == ["geo_region", "avg_males"]
+
+
+def test_most_frequent_breaks_ties_to_the_smallest_value_with_null_last(spark):
+    from dosewise.operators import most_frequent
+
+    # Made-up (group, value) rows: group a ties 'y' and 'x'; group b ties NULL and 'z'; group c is only NULL.
+    rows = [("a", "y"), ("a", "x"), ("a", "y"), ("a", "x"), ("b", None), ("b", "z"), ("c", None), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = {r.g: (r.v, r.rows) for r in most_frequent(df, ["g"], "v").collect()}
+    assert got == {"a": ("x", 2), "b": ("z", 1), "c": (None, 2)}
