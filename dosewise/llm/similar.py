@@ -16,10 +16,10 @@ its partner. The join uses this twice:
    frequent token alone never makes a key, so unrelated documents with a common
    passage do not meet.
 
-Documents with equal sets are one class and join as one. Within a key, every
-document is first compared with the key's smallest id only, which settles large
-groups of near copies with one comparison each; only documents of a key that
-are still in different components are compared further. No key is ever
+Documents with equal sets are one class and join as one. Every document is first
+compared with the smallest id that it shares a key with, which settles large
+groups of near copies with one comparison each; after that, only documents of a
+key that are still in different components are compared. No key is ever
 expanded into all its pairs, and no candidate is dropped.
 """
 
@@ -46,7 +46,7 @@ SINGLE_BELOW = 16  # smaller sets are indexed by single tokens only
 
 PACKED = pa.schema([("part", pa.int64()), ("token", pa.binary()), ("doc", pa.binary()), ("count", pa.binary()), ("n", pa.binary()), ("set_a", pa.binary()), ("set_b", pa.binary())])
 PACKED_DDL = "part long, token binary, doc binary, count binary, n binary, set_a binary, set_b binary"
-COUNTED_DDL = "doc_id long, token long, count long, n long, set_a long, set_b long"
+COUNTED = ["doc_id", "token", "count", "n", "set_a", "set_b"]
 
 
 def _sets(batch: pa.RecordBatch, words: int):
@@ -63,14 +63,6 @@ def _sets(batch: pa.RecordBatch, words: int):
 def _send(parts: int, words: int):
     """Tokens to the part of their hash, and one profile for each document."""
 
-    def rows(part, *columns) -> pa.RecordBatch:
-        order = np.argsort(part, kind="stable")
-        starts, ends = cut(part[order])
-        arrays = [pa.array(part[order][starts], pa.int64())]
-        for values in columns:
-            arrays.append(pa.nulls(len(starts), pa.binary()) if values is None else pa.array([pack(values[order[a:b]]) for a, b in zip(starts, ends)], pa.binary()))
-        return pa.record_batch(arrays, schema=PACKED)
-
     def send(held) -> Iterator[pa.RecordBatch]:
         ids, sizes, set_a, set_b, token, row = held
         base = np.cumsum([0, *map(len, ids)])
@@ -82,13 +74,13 @@ def _send(parts: int, words: int):
         many = ends - starts > 1
         shared = np.repeat(many, ends - starts)
         local = np.bincount(row[order[shared]], minlength=len(ids))
-        yield rows(-1 - ids % parts, None, ids, local, sizes, set_a, set_b)
+        yield _rows(-1 - ids % parts, None, ids, local, sizes, set_a, set_b)
         once = np.sort(order[~shared])
         first = order[starts[many]]
         token, doc = token[np.concatenate([once, first])], np.concatenate([ids[row[once]], np.full(len(first), -1)])
         count = np.concatenate([np.ones(len(once), np.int64), (ends - starts)[many]])
         part = ((token >> np.uint64(16)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        yield rows(part, token, doc, count, None, None, None)
+        yield _rows(part, token, doc, count, None, None, None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = tuple([] for _ in range(6)), 0
@@ -113,36 +105,72 @@ def _send(parts: int, words: int):
     return run
 
 
-def _count(key: tuple, rows: pa.Table) -> pa.Table:
+def _rows(part: np.ndarray, *columns) -> pa.RecordBatch:
+    """One packed row for each part; None for a column without values."""
+    order = np.argsort(part, kind="stable")
+    starts, ends = cut(part[order])
+    arrays = [pa.array(part[order][starts], pa.int64())]
+    for values in columns:
+        arrays.append(pa.nulls(len(starts), pa.binary()) if values is None else pa.array([pack(values[order[a:b]]) for a, b in zip(starts, ends)], pa.binary()))
+    return pa.record_batch(arrays, schema=PACKED)
+
+
+def _count(parts: int):
     """Per document the tokens that another document shares; per token the documents that have it, if many."""
-    doc, count = unpack(rows["doc"], np.int64), unpack(rows["count"], np.int64)
-    if key[0].as_py() < 0:
-        return pa.table([pa.array(doc), pa.nulls(len(doc), pa.int64()), pa.array(count), *(pa.array(unpack(rows[c], np.int64)) for c in ("n", "set_a", "set_b"))], names=["doc_id", "token", "count", "n", "set_a", "set_b"])
-    token = unpack(rows["token"], np.uint64).view(np.int64)
-    order = np.argsort(token, kind="stable")
-    starts, ends = cut(token[order])
-    shared = order[np.repeat(ends - starts > 1, ends - starts)]
-    docs, shares = np.unique(doc[shared], return_counts=True)
-    docs, shares = docs[docs >= 0], shares[docs >= 0]
-    total = np.add.reduceat(count[order], starts) if len(starts) else count
-    often = total >= FREQUENT_FROM
-    tokens, none = token[order[starts[often]]], pa.nulls(len(docs) + int(often.sum()), pa.int64())
-    return pa.table(
-        [pa.concat_arrays([pa.array(docs), pa.nulls(len(tokens), pa.int64())]), pa.concat_arrays([pa.nulls(len(docs), pa.int64()), pa.array(tokens)]), pa.array(np.concatenate([shares, total[often]])), none, none, none],
-        names=["doc_id", "token", "count", "n", "set_a", "set_b"],
-    )
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            return rows
+        doc, count = unpack(rows["doc"], np.int64), unpack(rows["count"], np.int64)
+        token = unpack(rows["token"], np.uint64)
+        order = np.argsort(token, kind="stable")
+        starts, ends = cut(token[order])
+        shared = order[np.repeat(ends - starts > 1, ends - starts)]
+        docs, shares = np.unique(doc[shared], return_counts=True)
+        docs, shares = docs[docs >= 0], shares[docs >= 0]
+        none = np.zeros(len(docs), np.int64)
+        total = np.add.reduceat(count[order], starts) if len(starts) else count
+        often = total >= FREQUENT_FROM
+        tokens = token[order[starts[often]]]
+        where = np.full(len(tokens), key[0].as_py())
+        return pa.Table.from_batches([_rows(-1 - docs % parts, None, docs, shares, none, none, none), _rows(where, tokens, None, total[often], None, None, None)])
+
+    return run
+
+
+def _total(key: tuple, rows: pa.Table) -> pa.Table:
+    """One row for each document, and for each frequent token."""
+    count = unpack(rows["count"], np.int64)
+    if key[0].as_py() >= 0:
+        token, none = unpack(rows["token"], np.int64), pa.nulls(len(count), pa.int64())
+        return pa.table([none, pa.array(token), pa.array(count), none, none, none], names=COUNTED)
+    docs, place = np.unique(unpack(rows["doc"], np.int64), return_inverse=True)
+    sums = []
+    for values in (count, *(unpack(rows[c], np.int64) for c in ("n", "set_a", "set_b"))):
+        total = np.zeros(len(docs), np.int64)
+        np.add.at(total, place, values)
+        sums.append(pa.array(total))
+    return pa.table([pa.array(docs), pa.nulls(len(docs), pa.int64()), *sums], names=COUNTED)
 
 
 def _keys(frequent, words: int, percent: int):
-    """Index keys of each document's prefix."""
+    """Index keys of each document's prefix, each with the most tokens that a partner met there can share.
+
+    Tokens go from rare to frequent, each kind by value. If a key is the first
+    token that two documents have in common, they share no token before it; if
+    it is not, they have met before. Likewise, two documents that meet at a pair
+    of frequent tokens have indexed all their rare ones.
+    """
 
-    def level_keys(token, often, need: int, level: int) -> np.ndarray:
+    def level_keys(rare, often, need: int, level: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys at one size level; both documents of a pair use one level in common."""
+        n = len(rare) + len(often)
         if 1 << level < SINGLE_BELOW:
-            return token[:need]
-        rare, often = token[~often], token[often]
+            return np.concatenate([rare, often])[:need], n - np.arange(need)
         keys = rare[:need]
+        most = n - np.arange(len(keys))
         if len(keys) < need:
+            bound = len(often)
             # classes of frequent tokens; each tolerates one token fewer than it holds
             group = (mix(often) % np.uint64(1 << (level - 2))).astype(np.int64)
             order = np.argsort(group, kind="stable")
@@ -161,7 +189,8 @@ def _keys(frequent, words: int, percent: int):
             if left:
                 a, b = np.concatenate(left), np.concatenate(right)
                 keys = np.concatenate([keys, mix(np.minimum(a, b)) + np.maximum(a, b)])
-        return keys
+                most = np.concatenate([most, np.full(len(a), bound)])
+        return keys, most
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
@@ -172,18 +201,20 @@ def _keys(frequent, words: int, percent: int):
                 if len(known):
                     short = (token >> np.uint64(16)).view(np.int64)
                     often = known[np.minimum(np.searchsorted(known, short), len(known) - 1)] == short
-                keys, docs, sizes = [], [], []
+                keys, docs, sizes, bounds = [], [], [], []
                 for a, b in zip(*cut(doc)):
                     n = int(b - a)
                     need = n + (-percent * n // 100) + 1
+                    rare, common = token[a:b][~often[a:b]], token[a:b][often[a:b]]
                     # own level, and those of larger partners
                     for level in range(n.bit_length() - 1, (100 * n // percent).bit_length()):
-                        found = mix(level_keys(token[a:b], often[a:b], need, level) + np.uint64(level))
-                        keys.append(found)
+                        found, most = level_keys(rare, common, need, level)
+                        keys.append(mix(found + np.uint64(level)))
+                        bounds.append(most)
                         docs.append(np.full(len(found), ids[first + doc[a]]))
                         sizes.append(np.full(len(found), n))
                 if keys:
-                    yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(docs)), pa.array(np.concatenate(sizes))], names=["key", "doc_id", "n"])
+                    yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(docs)), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(bounds))], names=["key", "doc_id", "n", "most"])
 
     return run
 
@@ -228,8 +259,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     spark = docs.sparkSession
     parts = parts_of(spark)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    counted = rows.mapInArrow(_send(parts, words), PACKED_DDL).groupBy("part").applyInArrow(_count, COUNTED_DDL)
-    counted = settled(counted.groupBy("doc_id", "token").agg(F.sum("count").alias("count"), *(F.max(c).alias(c) for c in ("n", "set_a", "set_b"))))
+    counted = rows.mapInArrow(_send(parts, words), PACKED_DDL).groupBy("part").applyInArrow(_count(parts), PACKED_DDL)
+    counted = settled(counted.groupBy("part").applyInArrow(_total, ", ".join(f"{name} long" for name in COUNTED)))
 
     profiles = counted.where("doc_id is not null").select("doc_id", F.col("n").alias("n_shingles"), F.col("count").alias("shared"), "set_a", "set_b")
     sets = ["n_shingles", "set_a", "set_b"]
@@ -241,7 +272,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     frequent = spark.sparkContext.broadcast(np.sort(often.toPandas()["token"].to_numpy(np.int64)))
 
     texts = rows.join(broadcast_if_small(heads, 16), "doc_id")
-    index = texts.mapInArrow(_keys(frequent, words, percent), "key long, doc_id long, n long")
+    index = texts.mapInArrow(_keys(frequent, words, percent), "key long, doc_id long, n long, most long")
     linked = _component_of_each(index, texts, words, percent)
 
     copies = broadcast_if_small(classes.where("docs > 1").select(*sets, "class_id"), 48)
@@ -252,23 +283,24 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
 def _component_of_each(index: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of the documents that share an index key and overlap enough: ``id``, ``component_id``."""
-    fits = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+    # the overlap that two sets of these sizes need is within what the key allows
+    fits = F.least("most_a", "most_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
 
-    first = index.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("docs")).where("docs > 1")
+    first = index.groupBy("key").agg(F.min(F.struct("doc_id", "n", "most")).alias("first"), F.count("*").alias("docs")).where("docs > 1")
     index = settled(index.join(first.select("key", "first"), "key"))
-    near = index.select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b")).where("a <> b")
-    near = settled(near.where(fits).select("a", "b").distinct())
+    near = index.select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b"), F.col("first.most").alias("most_a"), F.col("most").alias("most_b")).where("a <> b")
+    near = settled(near.where(fits).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
     links = _verified(near, texts, words, percent)
 
     # documents that share a key but are not connected yet
     linked = settled(components(links))
     so_far = broadcast_if_small(linked.toDF("doc_id", "component"), 32)
-    placed = index.select("key", "doc_id", "n").join(so_far, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = index.select("key", "doc_id", "n", "most").join(so_far, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     placed = settled(placed.join(mixed, "key"))
-    others = placed.select("key", F.col("component").alias("other")).distinct()
-    pairs = placed.toDF("key", "a", "n_a", "component").join(others, "key").where("component < other").drop("component")
-    pairs = pairs.join(placed.toDF("key", "b", "n_b", "other"), ["key", "other"]).where(fits)
+    others = placed.groupBy("key", F.col("component").alias("other")).agg(F.min("n").alias("n_b"), F.max("most").alias("most_b"))
+    pairs = placed.toDF("key", "a", "n_a", "most_a", "component").join(others, "key").where("component < other").where(fits).drop("component", "n_b", "most_b")
+    pairs = pairs.join(placed.toDF("key", "b", "n_b", "most_b", "other"), ["key", "other"]).where(fits)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
     more = _verified(pairs, texts, words, percent)
     return linked if more.isEmpty() else settled(components(links.union(more)))
