@@ -22,6 +22,8 @@ _MASK = (1 << 64) - 1
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_ALPHANUMERIC = np.zeros(256, bool)
+_NOT_ALPHANUMERIC[:128] = [not chr(c).isalnum() for c in range(128)]
 _VALUE = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _VALUE_LOWER = _VALUE.copy()
 _VALUE_LOWER[65:91] = _VALUE[97:123]
@@ -49,11 +51,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Order-sensitive hash of ``values[start:end]`` for each pair of bounds."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power(_ODD, len(values)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _power(_INVERSE, len(values) + 1)[starts])
+class Slices:
+    """Order-sensitive hashes of slices of an array."""
+
+    def __init__(self, values: np.ndarray):
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _power(_ODD, len(values)), out=self.total[1:])
+        self.inverse = _power(_INVERSE, len(values) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.inverse[starts])
+
+
+def hash_slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``values[start:end]`` for each pair of bounds."""
+    return Slices(values)(starts, ends)
 
 
 @dataclass
@@ -74,7 +86,7 @@ class Block:
         at = np.arange(n)
         keep = at + size <= self.offsets[1:][doc]
         at, doc = at[keep], doc[keep]
-        return _slices(self.hashes, at, at + size), doc, at - self.offsets[doc]
+        return hash_slices(self.hashes, at, at + size), doc, at - self.offsets[doc]
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Windows of ``size`` words, or the whole sequence of a shorter document: hash and document."""
@@ -82,7 +94,7 @@ class Block:
         count = np.diff(self.offsets)
         short = np.flatnonzero((count > 0) & (count < size))
         if len(short):
-            whole = _slices(self.hashes, self.offsets[short], self.offsets[short + 1])
+            whole = hash_slices(self.hashes, self.offsets[short], self.offsets[short + 1])
             h, doc = np.concatenate([h, whole]), np.concatenate([doc, short])
         return h, doc
 
@@ -99,19 +111,21 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), bounds
 
 
-def word_blocks(column: pa.Array, lower: bool) -> Iterator[Block]:
+def word_blocks(column: pa.Array, lower: bool, punctuation: bool = True) -> Iterator[Block]:
     """Cut and hash the words of a text column, about ``BLOCK_BYTES`` of text at a time.
 
-    ``lower`` treats A-Z as a-z. A document is never split over two blocks.
+    ``lower`` treats A-Z as a-z. Without ``punctuation``, words also end at ASCII
+    characters other than letters and digits. A document is never split over two blocks.
     """
     data, bounds = text_buffers(column)
     value = _VALUE_LOWER if lower else _VALUE
+    between = _SPACE if punctuation else _NOT_ALPHANUMERIC
     row, rows = 0, len(bounds) - 1
     while row < rows:
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, "right")) - 1)
         end = min(end, rows)
         text, edges = data[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
-        inside = ~_SPACE[text]
+        inside = ~between[text]
         before = np.zeros(len(text) + 1, bool)
         before[1:] = inside
         before[edges] = False  # a document's first and last words end at its bounds
@@ -120,5 +134,5 @@ def word_blocks(column: pa.Array, lower: bool) -> Iterator[Block]:
         after[:-1] = inside
         after[edges] = False
         ends = np.flatnonzero(inside & ~after[1:]) + 1
-        yield Block(row, np.searchsorted(starts, edges), _slices(value[text], starts, ends))
+        yield Block(row, np.searchsorted(starts, edges), hash_slices(value[text], starts, ends))
         row = end
