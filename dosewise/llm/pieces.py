@@ -25,7 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from dosewise.llm.tables import with_column
 from dosewise.llm.words import Slices, hash_slices, text_buffers
 from dosewise.sources import read_table
 
@@ -245,7 +247,7 @@ def encoded(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             yield pa.record_batch([*batch.columns, sent.value.encode(batch.column(text))], names=[*batch.schema.names, "token_ids"])
 
-    schema = docs.schema.add("token_ids", "array<int>")
+    schema = with_column(docs, "token_ids", ArrayType(IntegerType()))
     return docs.mapInArrow(run, schema)
 
 
@@ -259,7 +261,7 @@ def decoded(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             yield pa.record_batch([*batch.columns, sent.value.decode(batch.column(ids))], names=[*batch.schema.names, "decoded_text"])
 
-    return docs.mapInArrow(run, docs.schema.add("decoded_text", "string"))
+    return docs.mapInArrow(run, with_column(docs, "decoded_text", StringType()))
 
 
 def model_file() -> str:

@@ -132,20 +132,22 @@ def _search(rule: Rule, place: int, text: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
-    """Secrets in every text: ``doc_id``, ``text`` (null as empty) and ``spans`` in order of position.
+    """``docs`` with ``spans``, the secrets in every ``text`` in order of position (none in a null text).
 
-    ``docs`` has ``doc_id`` (unique; rows without one are left out) and ``text``.
-    Spans of different rules may overlap.
+    ``docs`` has ``doc_id`` (unique) and ``text``; a text without an id is
+    searched for everything. Spans of different rules may overlap. Columns
+    ``spans`` and ``rules`` of ``docs`` are replaced and dropped.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
+    docs = docs.drop("spans", "rules")
+    columns = docs.columns
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
-    picked = settled(candidates(docs, tuple(rule for rule in rules if rule.kind in indexed)))
+    picked = settled(candidates(docs.where("doc_id is not null"), tuple(rule for rule in rules if rule.kind in indexed)))
     docs = docs.join(broadcast_if_small(picked, 80), "doc_id", "left")
     spans = []
     for place, rule in enumerate(rules):
         found = _search(rule, place, F.col("text"))
-        spans.append(F.when(F.array_contains("rules", rule.kind), found).otherwise(no_spans()) if rule.kind in indexed else found)
-    return docs.select("doc_id", "text", in_order(*spans).alias("spans"))
+        spans.append(F.when(F.col("doc_id").isNull() | F.array_contains("rules", rule.kind), found).otherwise(no_spans()) if rule.kind in indexed else found)
+    return docs.select(*columns, F.coalesce(in_order(*spans), no_spans()).alias("spans"))
 
 
 def masked(found: DataFrame) -> DataFrame:
@@ -163,7 +165,7 @@ def masked(found: DataFrame) -> DataFrame:
 
 def corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts, a digest of the base rules' spans, and all spans."""
-    found = find_secrets(read_table(spark, data_dir, "documents"))
+    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kinds = [rule.kind for rule in BASE_RULES]
     return found.select(
         "doc_id",

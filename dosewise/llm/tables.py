@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from dosewise.workspace import shared_root
 
@@ -30,6 +31,11 @@ def parts_of(spark: SparkSession) -> int:
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_column(df: DataFrame, name: str, kind: DataType) -> StructType:
+    """The schema of ``df`` and one more column."""
+    return StructType([*df.schema.fields, StructField(name, kind)])
+
+
 def pack(values: np.ndarray) -> bytes:
     """Values as bytes, by planes of 16 bits, so that unused high planes compress away."""
     values = np.ascontiguousarray(values)

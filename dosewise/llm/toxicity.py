@@ -27,8 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from dosewise.llm.tables import cut
+from dosewise.llm.tables import cut, with_column
 from dosewise.llm.words import mix, text_buffers
 from dosewise.sources import read_table
 
@@ -36,6 +37,7 @@ CLASSES = 40  # letter classes
 SPAN = 6  # letters that a subsequence may span, gaps included
 DECAY = 0.6
 LANDMARKS = 192
+TOXIC_FROM = 0.5  # probability from which a text counts as toxic
 COST = 0.3  # of an example on the wrong side, for each document that has it
 LEAN = 4  # times more often in toxic documents than in clean ones, for a string to stand for them
 SAMPLE = 2500  # labelled documents of either class to train on, at most
@@ -281,16 +283,22 @@ def train_on(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> Machine:
     return train(sample["text"], sample["label"].to_numpy())
 
 
-def score_texts(docs: DataFrame, machine: Machine) -> DataFrame:
-    """Probability that each text is toxic: ``doc_id``, ``score``. Null and empty texts get that of a text without strings."""
+def scored(docs: DataFrame, machine: Machine) -> DataFrame:
+    """``docs`` with ``toxicity``, the probability that ``text`` is toxic.
+
+    Null and empty texts get the value of a text without strings. A column
+    ``toxicity`` of ``docs`` is replaced.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(machine)
+    docs = docs.drop("toxicity")
+    schema = with_column(docs, "toxicity", DoubleType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(sent.value.probability(batch.column(1)))], names=["doc_id", "score"])
+            *columns, low = batch.columns
+            yield pa.record_batch([*columns, pa.array(sent.value.probability(low))], names=schema.names)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text")).where("doc_id is not null")
-    return texts.mapInArrow(run, "doc_id long, score double")
+    return docs.select("*", F.lower(F.col("text").cast("string")).alias("lower_case_text")).mapInArrow(run, schema)
 
 
 def held_out(doc_id: Column | str) -> Column:
@@ -301,5 +309,5 @@ def held_out(doc_id: Column | str) -> Column:
 def corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    scored = score_texts(docs, train_on(docs, labels.where(~held_out("doc_id"))))
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    found = scored(docs.select("doc_id", "text"), train_on(docs, labels.where(~held_out("doc_id"))))
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
