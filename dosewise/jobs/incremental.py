@@ -60,7 +60,16 @@ def _with_month(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(MONTH, T.DateType())])
 
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
+def stored_months(spark: SparkSession, path: str, schema: T.StructType, months: DataFrame | None = None) -> DataFrame:
+    """A table partitioned by administration month (empty if absent), or only its ``months``."""
+    stored = _read(spark, path, _with_month(schema))
+    if months is not None:
+        stored = _null_safe_semi(stored, months, [MONTH])
+    return stored.select(*schema.fieldNames())
+
+
+def overwrite_months(df: DataFrame, path: str) -> None:
+    """Replace the administration months that ``df`` has."""
     if MONTH not in df.columns:
         df = df.withColumn(MONTH, month_start("administration_date"))
     (
@@ -83,17 +92,15 @@ def merge_current_records(batch: DataFrame, path: str) -> DataFrame:
     spark = batch.sparkSession
     rows = batch.select(*ADMINISTRATION_COLUMNS)
     months = rows.select(month_start("administration_date").alias(MONTH)).distinct()
-    stored = _null_safe_semi(_read(spark, path, _with_month(ADMINISTRATION_SCHEMA)), months, [MONTH]).select(
-        *ADMINISTRATION_COLUMNS
-    )
+    stored = stored_months(spark, path, ADMINISTRATION_SCHEMA, months)
     merged = latest_per_key(stored.unionByName(rows), NATURAL_KEY, ("received_at", "record_id")).checkpoint()
-    _overwrite_partitions(merged, path)
+    overwrite_months(merged, path)
     return merged
 
 
 def read_current_records(spark: SparkSession, path: str) -> DataFrame:
     """The natural-key table kept by :func:`merge_current_records`."""
-    return _read(spark, path, _with_month(ADMINISTRATION_SCHEMA)).select(*ADMINISTRATION_COLUMNS)
+    return stored_months(spark, path, ADMINISTRATION_SCHEMA)
 
 
 class DailyTotalsState:
@@ -145,7 +152,7 @@ class DailyTotalsState:
             .unionByName(markers)
             .checkpoint()
         )
-        _overwrite_partitions(refreshed, self.totals)
+        overwrite_months(refreshed, self.totals)
 
     def current_records(self, spark: SparkSession) -> DataFrame:
         """The stored current version of every natural key seen so far (reusable by other series)."""

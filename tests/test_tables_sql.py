@@ -2,8 +2,8 @@
 
 import pytest
 
-from dosewise.jobs import cleaning
-from dosewise.plans import daily, profiles, quality, supply
+from dosewise.jobs import cleaning, files_to_reports, history, public_dataset
+from dosewise.plans import daily, nowcast, profiles, quality, spellings, supply
 from tests.conftest import assert_same, odd_dir, sf_dir
 
 CASES = [
@@ -51,6 +51,11 @@ CASES = [
     (supply.delivery_lot_usage, supply.DELIVERY_LOT_USAGE_SQL),
     (supply.delivery_to_administration_lag, supply.DELIVERY_TO_ADMINISTRATION_LAG_SQL),
     (profiles.supplier_zone_booster_share, profiles.SUPPLIER_ZONE_BOOSTER_SHARE_SQL),
+    (spellings.supplier_spelling_cleanup_impact, spellings.SUPPLIER_SPELLING_CLEANUP_IMPACT_SQL),
+    (nowcast.late_report_nowcast, nowcast.LATE_REPORT_NOWCAST_SQL),
+    (history.record_version_history, history.RECORD_VERSION_HISTORY_SQL),
+    (public_dataset.public_daily_dataset_export, public_dataset.PUBLIC_DAILY_DATASET_EXPORT_SQL),
+    (files_to_reports.export_files_to_reports_job, files_to_reports.EXPORT_FILES_TO_REPORTS_JOB_SQL),
 ]
 
 
