@@ -26,6 +26,11 @@ MODULES = (
     "dosewise.plans.feeds",
     "dosewise.jobs.reports",
     "dosewise.jobs.storage",
+    "dosewise.jobs.history",
+    "dosewise.jobs.public_dataset",
+    "dosewise.jobs.files_to_reports",
+    "dosewise.plans.nowcast",
+    "dosewise.plans.spellings",
 )
 
 
