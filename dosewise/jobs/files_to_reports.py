@@ -39,7 +39,10 @@ def published_documents(spark: SparkSession, store: CollectionStore) -> DataFram
     found = None
     for name, schema in DOCUMENTS.items():
         stored = read_collection(spark, store, name, schema)
-        part = stored.select(F.lit(name).alias("collection"), *[F.col(f.name) if f.name in schema.names else F.lit(None).cast(f.dataType).alias(f.name) for f in whole])
+        part = stored.select(
+            F.lit(name).alias("collection"),
+            *[F.col(f.name) if f.name in schema.names else F.lit(None).cast(f.dataType).alias(f.name) for f in whole],
+        )
         found = part if found is None else found.unionByName(part)
     return found
 
@@ -63,11 +66,22 @@ def export_files_to_reports_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Publish the reports of all export files and return every document written."""
     key = source_key(data_dir)
     store = CollectionStore(root=shared_path(spark, "collections", "files_to_reports", key))
-    return publish_from_files(read_table(spark, data_dir, "feed_lines"), shared_path(spark, "tables", "files_to_reports", key), store)
+    return publish_from_files(
+        read_table(spark, data_dir, "feed_lines"), shared_path(spark, "tables", "files_to_reports", key), store
+    )
 
 
 # Expected-result SQL (standard SQL, as DuckDB runs it): the reports over the accepted records.
-_EMPTY = {f.name: {"string": "VARCHAR", "double": "DOUBLE", "date": "DATE", "int": "INTEGER", "bigint": "BIGINT", "array<string>": "VARCHAR[]"}[f.dataType.simpleString()] for s in DOCUMENTS.values() for f in s}
+_EMPTY = {
+    f.name: {
+        "string": "VARCHAR",
+        "double": "DOUBLE",
+        "date": "DATE",
+        "int": "INTEGER",
+        "bigint": "BIGINT",
+        "array<string>": "VARCHAR[]",
+    }[f.dataType.simpleString()] for s in DOCUMENTS.values() for f in s
+}
 
 
 def _documents_sql(name: str, columns: list[str], sql: str) -> str:
@@ -80,6 +94,12 @@ EXPORT_FILES_TO_REPORTS_JOB_SQL = f"""
 WITH administrations AS ({INCREMENTAL_FEED_INGEST_SQL})
 {_documents_sql(COLLECTION_ZONE_AVERAGES, reports.ZONE_DOC_SCHEMA.names, reports.GEO_ZONE_YOUNG_BOOSTER_JOB_SQL)}
 UNION ALL {_documents_sql("", reports.TOP_DOC_SCHEMA.names, reports.TOP_DOSES_CHILDREN_ELDERLY_JOB_SQL)}
-UNION ALL {_documents_sql(COLLECTION_BOOSTER_SHARE, reports.BOOSTER_DOC_SCHEMA.names, reports.BOOSTER_SHARE_INFECTED_JOB_SQL)}
-UNION ALL {_documents_sql(COLLECTION_SUPPLIER_PROFILE, reports.PROFILE_DOC_SCHEMA.names, reports.SUPPLIER_ISTAT_PROFILE_JOB_SQL)}
+UNION ALL {
+    _documents_sql(COLLECTION_BOOSTER_SHARE, reports.BOOSTER_DOC_SCHEMA.names, reports.BOOSTER_SHARE_INFECTED_JOB_SQL)
+}
+UNION ALL {
+    _documents_sql(
+        COLLECTION_SUPPLIER_PROFILE, reports.PROFILE_DOC_SCHEMA.names, reports.SUPPLIER_ISTAT_PROFILE_JOB_SQL
+    )
+}
 """

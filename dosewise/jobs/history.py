@@ -13,7 +13,13 @@ from dosewise.schema import ADMINISTRATION_COLUMNS, ADMINISTRATION_SCHEMA, NATUR
 from dosewise.sources import read_administrations
 from dosewise.workspace import shared_path, source_key
 
-HISTORY_SCHEMA = T.StructType([*ADMINISTRATION_SCHEMA.fields, T.StructField("version", T.IntegerType()), T.StructField("valid_to", T.TimestampNTZType())])
+HISTORY_SCHEMA = T.StructType(
+    [
+        *ADMINISTRATION_SCHEMA.fields,
+        T.StructField("version", T.IntegerType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+    ]
+)
 
 
 def versions_of(records: DataFrame) -> DataFrame:
@@ -54,7 +60,9 @@ def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Expected-result SQL (standard SQL, as DuckDB runs it).
 RECORD_VERSION_HISTORY_SQL = f"""
-SELECT {", ".join(ADMINISTRATION_COLUMNS)}, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, LEAD(received_at) OVER w AS valid_to
+SELECT {
+    ", ".join(ADMINISTRATION_COLUMNS)
+}, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, LEAD(received_at) OVER w AS valid_to
 FROM (SELECT DISTINCT ON (record_id) * FROM administrations)
 WINDOW w AS (PARTITION BY {", ".join(NATURAL_KEY)} ORDER BY received_at, record_id)
 """

@@ -24,7 +24,14 @@ DATASET_SCHEMA = T.StructType(
     + [T.StructField("ISTAT_regional_code", T.IntegerType()), T.StructField("region_name", T.StringType())]
 )
 # quotes double inside quoted text; blanks and line breaks are part of it
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd"}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+}
 
 
 def daily_dataset_of(records: DataFrame, areas: DataFrame) -> DataFrame:

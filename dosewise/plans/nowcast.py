@@ -27,8 +27,13 @@ def reporting_completeness(known: DataFrame, as_of: F.Column, days: int = RECENT
     ``SETTLED_AFTER_DAYS`` before ``as_of``. One aggregate counts all delays at once.
     """
     settled = known.where(F.col("administration_date") <= F.date_sub(as_of, SETTLED_AFTER_DAYS))
-    delay = settled.groupBy(*NATURAL_KEY).agg(F.min("received_at").alias("received_at")).select(lag_days().alias("delay"))
-    counts = delay.agg(F.count(F.lit(1)).alias("keys"), F.array(*[F.count_if(F.col("delay") <= n) for n in range(days)]).alias("arrived"))
+    delay = settled.groupBy(*NATURAL_KEY).agg(
+        F.min("received_at").alias("received_at")
+    ).select(lag_days().alias("delay"))
+    counts = delay.agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.array(*[F.count_if(F.col("delay") <= n) for n in range(days)]).alias("arrived"),
+    )
     each = counts.select("keys", F.posexplode("arrived").alias("n", "arrived"))
     return each.select("n", F.try_divide("arrived", "keys").cast("double").alias("completeness"))
 
@@ -41,7 +46,9 @@ def nowcast_of(records: DataFrame) -> DataFrame:
     age = F.date_diff(as_of, F.col("administration_date"))
     reported = _doses(known.where(age < RECENT_DAYS)).withColumn("n", age).withColumnRenamed("doses", "reported_doses")
     final = _doses(records.where(age < RECENT_DAYS)).withColumnRenamed("doses", "final_doses")
-    joined = reported.join(F.broadcast(reporting_completeness(known, as_of)), "n").join(final, ["region", "administration_date"], "left")
+    joined = reported.join(
+        F.broadcast(reporting_completeness(known, as_of)), "n"
+    ).join(final, ["region", "administration_date"], "left")
     return joined.select(
         "region",
         "administration_date",

@@ -31,14 +31,18 @@ def _beside(report: str, exact: DataFrame, folded: DataFrame, item: str, columns
     folded = folded.select(F.col(item).alias("_folded"), *[F.col(c).alias(f"folded_{c}") for c in columns])
     joined = exact.join(folded, F.col("_exact").eqNullSafe(F.col("_folded")), "full")
     name = F.when(F.col("_in_exact"), F.col("_exact")).otherwise(F.col("_folded"))
-    return joined.select(F.lit(report).alias("report"), name.alias("item"), *[x for c in columns for x in (c, f"folded_{c}")])
+    return joined.select(
+        F.lit(report).alias("report"), name.alias("item"), *[x for c in columns for x in (c, f"folded_{c}")]
+    )
 
 
 def spelling_impact_of(records: DataFrame) -> DataFrame:
     """Booster share and supplier profile with supplier texts as they stand and folded to display names."""
     folded = fold_supplier_spellings(records)
     share = _beside("booster_share", booster_share_of(records), booster_share_of(folded), "region_name", SHARE_COLUMNS)
-    profile = _beside("supplier_profile", supplier_profile_of(records), supplier_profile_of(folded), "supplier", PROFILE_COLUMNS)
+    profile = _beside(
+        "supplier_profile", supplier_profile_of(records), supplier_profile_of(folded), "supplier", PROFILE_COLUMNS
+    )
     return share.unionByName(profile, allowMissingColumns=True)
 
 
@@ -70,7 +74,24 @@ FULL JOIN (SELECT * FROM ({_FOLDED} SELECT * FROM ({sql}))) f
 
 
 SUPPLIER_SPELLING_CLEANUP_IMPACT_SQL = (
-    _sides("booster_share", "region_name", BOOSTER_SHARE_SQL, SHARE_COLUMNS, {"region_count": "BIGINT", "total_males": "BIGINT", "total_females": "BIGINT", "most_frequent_ISTAT": "INTEGER"})
+    _sides(
+        "booster_share",
+        "region_name",
+        BOOSTER_SHARE_SQL,
+        SHARE_COLUMNS,
+        {
+            "region_count": "BIGINT",
+            "total_males": "BIGINT",
+            "total_females": "BIGINT",
+            "most_frequent_ISTAT": "INTEGER",
+        },
+    )
     + "\nUNION ALL"
-    + _sides("supplier_profile", "supplier", SUPPLIER_PROFILE_SQL, PROFILE_COLUMNS, {"percentage": "DOUBLE", "suppliers": "VARCHAR[]"})
+    + _sides(
+        "supplier_profile",
+        "supplier",
+        SUPPLIER_PROFILE_SQL,
+        PROFILE_COLUMNS,
+        {"percentage": "DOUBLE", "suppliers": "VARCHAR[]"},
+    )
 )

@@ -18,7 +18,9 @@ def test_batches_and_replays_give_the_same_history(spark, tmp_path):
     late, early = records.where(F.col("received_at") >= middle), records.where(F.col("received_at") < middle)
     for batch in (late, early, late):
         merge_version_history(batch, path)
-    assert sorted(map(str, spark_rows(read_version_history(spark, path)))) == sorted(map(str, spark_rows(versions_of(records))))
+    assert sorted(
+        map(str, spark_rows(read_version_history(spark, path)))
+    ) == sorted(map(str, spark_rows(versions_of(records))))
 
 
 def test_history_gives_the_records_of_any_moment(spark):
@@ -36,4 +38,6 @@ def test_dataset_files_keep_difficult_text(spark, tmp_path):
     path = str(tmp_path / "files")
     for _ in range(2):
         write_dataset(spark.createDataFrame(rows, DATASET_SCHEMA), path)
-    assert sorted(map(str, read_dataset(spark, path).collect())) == sorted(map(str, spark.createDataFrame(rows, DATASET_SCHEMA).collect()))
+    assert sorted(map(str, read_dataset(spark, path).collect())) == sorted(
+        map(str, spark.createDataFrame(rows, DATASET_SCHEMA).collect())
+    )
