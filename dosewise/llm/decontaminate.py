@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import broadcast_if_small, cut, settled
+from dosewise.llm.tables import broadcast_if_small, cut, in_slices, settled
 from dosewise.llm.words import word_blocks
 from dosewise.sources import read_table
 
@@ -53,7 +53,7 @@ def _seeds(items):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = items.value.known
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in word_blocks(batch.column(1), lower=False, punctuation=False):
                 window, doc, at = block.windows(SEED_WORDS)
@@ -87,7 +87,7 @@ def _aligned(items, least: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = items.value.words
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, near = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
             found = []
             for block in word_blocks(batch.column(1), lower=False, punctuation=False):

@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from dosewise.llm.tables import with_column
+from dosewise.llm.tables import in_slices, with_column
 from dosewise.llm.words import Slices, hash_slices, text_buffers
 from dosewise.sources import read_table
 
 MARK = 0x2581  # stands for a blank
 MODEL_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 NORMAL, BYTE = 1, 6  # kinds of pieces that a text can have
 
 
@@ -233,35 +233,39 @@ class Transducer:
         return pa.array(found, pa.string())
 
 
-def encoded(docs: DataFrame, model: str) -> DataFrame:
+def encoded(docs: DataFrame, model: str, back: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` (array of int), the pieces of ``text``; null and empty texts have none.
 
-    ``model`` is the path of a model file that the session's driver can read. A
-    column ``token_ids`` of ``docs`` is replaced.
+    ``model`` is the path of a model file that the session's driver can read.
+    With ``back``, ``decoded_text`` is what the pieces stand for. Columns of
+    these names in ``docs`` are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(Transducer.load(model))
-    docs = docs.drop("token_ids")
+    docs = docs.drop("token_ids", *["decoded_text"] * back)
     text = docs.columns.index("text")
+    schema = with_column(docs, "token_ids", ArrayType(IntegerType()))
+    if back:
+        schema.add("decoded_text", StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([*batch.columns, sent.value.encode(batch.column(text))], names=[*batch.schema.names, "token_ids"])
+        for batch in in_slices(batches):
+            ids = sent.value.encode(batch.column(text))
+            yield pa.record_batch([*batch.columns, ids, *([sent.value.decode(ids)] if back else [])], names=schema.names)
 
-    schema = with_column(docs, "token_ids", ArrayType(IntegerType()))
     return docs.mapInArrow(run, schema)
 
 
 def decoded(docs: DataFrame, model: str) -> DataFrame:
-    """``docs`` with ``decoded_text``, the text of ``token_ids``."""
+    """``docs`` with ``decoded_text``, the text of ``token_ids`` (empty for null)."""
     sent = docs.sparkSession.sparkContext.broadcast(Transducer.load(model))
     docs = docs.drop("decoded_text")
-    ids = docs.columns.index("token_ids")
+    ids, schema = docs.columns.index("token_ids"), with_column(docs, "decoded_text", StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([*batch.columns, sent.value.decode(batch.column(ids))], names=[*batch.schema.names, "decoded_text"])
+        for batch in in_slices(batches):
+            yield pa.record_batch([*batch.columns, sent.value.decode(batch.column(ids))], names=schema.names)
 
-    return docs.mapInArrow(run, with_column(docs, "decoded_text", StringType()))
+    return docs.mapInArrow(run, schema)
 
 
 def model_file() -> str:
@@ -272,5 +276,4 @@ def model_file() -> str:
 def corpus_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = decoded(encoded(docs, model_file()), model_file())
-    return both.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", (F.col("decoded_text") == F.col("text")).alias("same_text"))
+    return encoded(docs, model_file(), back=True).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", (F.col("decoded_text") == F.col("text")).alias("same_text"))

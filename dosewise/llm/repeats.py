@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import broadcast_if_small, cut, pack, parts_of, settled, unpack
+from dosewise.llm.tables import broadcast_if_small, cut, in_slices, pack, parts_of, settled, unpack
 from dosewise.llm.words import word_blocks
 from dosewise.sources import read_table
 
 WINDOW_WORDS = 13
-INDEX_ROWS = 1 << 20  # windows that a task gathers before it sends them on
+INDEX_ROWS = 1 << 19  # windows that a task gathers before it sends them on
 
 PACKED = pa.schema([("part", pa.int64()), ("hash", pa.binary()), ("doc", pa.binary()), ("at", pa.binary()), ("ref", pa.binary()), ("ref_at", pa.binary())])
 PACKED_DDL = "part long, hash binary, doc binary, at binary, ref binary, ref_at binary"
@@ -84,7 +84,7 @@ def _index(parts: int, size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in word_blocks(batch.column(1), lower=False):
                 hashes, doc, at = block.windows(size)
@@ -149,7 +149,7 @@ def repeated_factors(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         ids, counts, removed, kept = [], [], [], []
         for doc_id, text, starts, ends in zip(*(batch.column(i) for i in range(4))):
             words = (text.as_py() or "").encode().split()

@@ -33,13 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.llm.components import components
-from dosewise.llm.tables import broadcast_if_small, cut, pack, parts_of, settled, unpack
+from dosewise.llm.tables import broadcast_if_small, cut, in_slices, pack, parts_of, settled, unpack
 from dosewise.llm.words import mix, word_blocks
 from dosewise.sources import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-GATHERED = 1 << 20  # tokens that a task gathers before it sends them on
+GATHERED = 1 << 19  # tokens that a task gathers before it sends them on
 FREQUENT_FROM = 64  # documents with a token, from which it can count as frequent
 FREQUENT_MOST = 1 << 20  # frequent tokens at most: those in more than this share of all tokens
 SINGLE_BELOW = 16  # smaller sets are indexed by single tokens only
@@ -84,7 +84,7 @@ def _send(parts: int, words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = tuple([] for _ in range(6)), 0
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for token, doc, count, first in _sets(batch, words):
                 sizes = np.bincount(doc, minlength=count)
@@ -194,7 +194,7 @@ def _keys(frequent, words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for token, doc, _, first in _sets(batch, words):
                 often = np.zeros(len(token), bool)

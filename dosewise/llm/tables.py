@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from dosewise.workspace import shared_root
 
 BROADCAST_BYTES = 64 << 20
+SLICE_BYTES = 4 << 20
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -27,8 +30,17 @@ def broadcast_if_small(df: DataFrame, row_bytes: Column | int, max_bytes: int =
 
 
 def parts_of(spark: SparkSession) -> int:
-    """Groups to deal packed rows into: two for each shuffle partition, which is sized to the input."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Groups to deal packed rows into: four for each shuffle partition, which is sized to the input."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in batches of about ``SLICE_BYTES``, so that what is made from them stays small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(SLICE_BYTES, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def with_column(df: DataFrame, name: str, kind: DataType) -> StructType:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import settled
+from dosewise.llm.tables import in_slices, settled
 from dosewise.llm.toxicity import held_out
 from dosewise.llm.words import text_buffers, word_blocks
 from dosewise.sources import read_table
@@ -106,7 +106,7 @@ def measured(docs: DataFrame) -> DataFrame:
     """Statistics of every text: ``doc_id`` and ``x``, an array in the order of ``STATISTICS``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = statistics(batch.column(1))
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(STATISTICS)
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))], names=["doc_id", "x"])

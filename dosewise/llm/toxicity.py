@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from dosewise.llm.tables import cut, with_column
+from dosewise.llm.tables import cut, in_slices, with_column
 from dosewise.llm.words import mix, text_buffers
 from dosewise.sources import read_table
 
@@ -294,7 +294,7 @@ def scored(docs: DataFrame, machine: Machine) -> DataFrame:
     schema = with_column(docs, "toxicity", DoubleType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             *columns, low = batch.columns
             yield pa.record_batch([*columns, pa.array(sent.value.probability(low))], names=schema.names)
 
