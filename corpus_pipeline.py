@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.llm import decontaminate, pieces, secret_scan, similar, toxicity
+from dosewise.llm.patterns import masked
 from dosewise.llm.tables import broadcast_if_small, settled
 from dosewise.sources import read_table
 from dosewise.workspace import shared_path
@@ -38,13 +39,17 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _without(docs, decontaminate.leaked_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct())
+    return _without(
+        docs, decontaminate.leaked_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    )
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = secret_scan.masked(secret_scan.find_secrets(docs))
+    found = masked(secret_scan.find_secrets(docs))
     changed = F.size("spans") > 0
-    return found.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(*docs.columns)
+    return found.withColumn(
+        "n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    ).select(*docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     only aggregates minimums and joins, so a node with very many links is
     combined before it is shuffled and its join can be split.
     """
-    edges = settled(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    edges = settled(
+        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    )
 
     def state(of: DataFrame):
         return of.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")).first()
@@ -27,13 +29,21 @@ def components(links: DataFrame) -> DataFrame:
         # larger neighbours, and the node itself's smallest neighbour
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+        large = both.join(least, "u").where("v > u").select(
+            F.col("v").alias("u"), F.col("m").alias("v")
+        ).where("u <> v").distinct()
         # smaller neighbours
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u")
-        edges = settled(small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v"))).distinct())
+        edges = settled(
+            small.where("v <> m").select(
+                F.col("v").alias("u"), F.col("m").alias("v")
+            ).union(least.select("u", F.col("m").alias("v"))).distinct()
+        )
         now = state(edges)
         if now == before:
             break
         before = now
-    return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).union(edges.select("v", "v").distinct())
+    return edges.select(
+        F.col("u").alias("id"), F.col("v").alias("component_id")
+    ).union(edges.select("v", "v").distinct())

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import broadcast_if_small, cut, in_slices, settled
+from dosewise.llm.tables import broadcast_if_small, cut, in_slices, settled, texts_of
 from dosewise.llm.words import word_blocks
 from dosewise.sources import read_table
 
@@ -59,7 +59,10 @@ def _seeds(items):
                 window, doc, at = block.windows(SEED_WORDS)
                 place = np.minimum(np.searchsorted(known, window), len(known) - 1)
                 hit = known[place] == window
-                yield pa.record_batch([pa.array(place[hit]), pa.array(ids[block.first + doc[hit]]), pa.array(at[hit])], names=["seed", "doc_id", "at"])
+                yield pa.record_batch(
+                    [pa.array(place[hit]), pa.array(ids[block.first + doc[hit]]), pa.array(at[hit])],
+                    names=["seed", "doc_id", "at"],
+                )
 
     return run
 
@@ -107,9 +110,19 @@ def _aligned(items, least: float):
                         score, end = align(item, passages)
                         top = int(score.argmax())
                         if score[top] >= least * MATCH * n:
-                            found.append((ids[block.first + i], owner[order[a]], score[top] / (MATCH * n), starts[top] + end[top]))
+                            found.append(
+                                (
+                                    ids[block.first + i],
+                                    owner[order[a]],
+                                    score[top] / (MATCH * n),
+                                    starts[top] + end[top],
+                                )
+                            )
             columns = list(zip(*found)) or [[]] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))], names=["doc_id", "item", "similarity", "ends_at"])
+            yield pa.record_batch(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
+                names=["doc_id", "item", "similarity", "ends_at"],
+            )
 
     return run
 
@@ -125,11 +138,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIM
     are repeated under several ids are all reported.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text")).where("doc_id is not null")
-    benchmark = benchmark.select("item_id", F.lower(F.col("text").cast("string")).alias("text")).where("item_id is not null and text is not null")
+    docs = texts_of(docs).withColumn("text", F.lower("text"))
+    benchmark = benchmark.select(
+        "item_id", F.lower(F.col("text").cast("string")).alias("text")
+    ).where("item_id is not null and text is not null")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    found = [_leaked(spark, docs, benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i), least) for i in range(blocks)]
+    found = [
+        _leaked(
+            spark, docs, benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i), least
+        ) for i in range(blocks)
+    ]
     whole = found[0]
     for more in found[1:]:
         whole = whole.union(more)
@@ -140,9 +159,13 @@ def _leaked(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least: f
     table = benchmark.toArrow()
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     block = _Items(texts)
-    names = spark.createDataFrame(pa.table({"item": pa.array(range(len(texts)), pa.int64()), "item_id": table["item_id"]}))
+    names = spark.createDataFrame(
+        pa.table({"item": pa.array(range(len(texts)), pa.int64()), "item_id": table["item_id"]})
+    )
     if not len(block.known):
-        return docs.limit(0).select("doc_id").join(names, F.lit(False)).select("doc_id", "item_id", F.lit(0.0).alias("similarity"), F.lit(0).cast("long").alias("ends_at"))
+        return docs.limit(0).select("doc_id").join(names, F.lit(False)).select(
+            "doc_id", "item_id", F.lit(0.0).alias("similarity"), F.lit(0).cast("long").alias("ends_at")
+        )
     items = spark.sparkContext.broadcast(block)
 
     held = settled(docs.mapInArrow(_seeds(items), "seed long, doc_id long, at long"))
@@ -156,10 +179,21 @@ def _leaked(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least: f
     limit[block.owner[order[starts]]] = count[seed[order[starts + ((ends - starts - 1) * RAREST).astype(np.int64)]]]
     rare = count[seed] <= limit[block.owner]
     length = np.array([len(w) for w in block.words])
-    rare_seeds = spark.createDataFrame(pa.table({"seed": seed[rare], "item": block.owner[rare], "offset": block.at[rare], "length": length[block.owner[rare]]}))
+    rare_seeds = spark.createDataFrame(
+        pa.table(
+            {
+                "seed": seed[rare],
+                "item": block.owner[rare],
+                "offset": block.at[rare],
+                "length": length[block.owner[rare]],
+            }
+        )
+    )
 
     # a passage begins in steps of the item's length; each is aligned once
-    near = held.join(F.broadcast(rare_seeds), "seed").select("doc_id", "item", F.floor((F.col("at") - F.col("offset")) / F.col("length")).alias("step")).distinct()
+    near = held.join(F.broadcast(rare_seeds), "seed").select(
+        "doc_id", "item", F.floor((F.col("at") - F.col("offset")) / F.col("length")).alias("step")
+    ).distinct()
     near = settled(near.groupBy("doc_id").agg(F.collect_list(F.struct("item", "step")).alias("near")))
     texts = docs.join(broadcast_if_small(near, 40 + 16 * F.size("near")), "doc_id").select("doc_id", "text", "near")
     found = texts.mapInArrow(_aligned(items, least), "doc_id long, item long, similarity double, ends_at long")

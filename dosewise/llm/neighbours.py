@@ -56,7 +56,9 @@ def learn(x: np.ndarray, rounds: int = 30) -> Codes:
     _, directions = np.linalg.eigh((x - centre).T @ (x - centre))
     directions = directions[:, ::-1][:, :bits]
     if directions.shape[1] < bits:  # fewer dimensions than bits: add random mixtures
-        directions = np.hstack([directions, directions @ rng.normal(size=(directions.shape[1], bits - directions.shape[1]))])
+        directions = np.hstack(
+            [directions, directions @ rng.normal(size=(directions.shape[1], bits - directions.shape[1]))]
+        )
     flat = (x - centre) @ directions
     rotation = np.linalg.qr(rng.normal(size=(bits, bits)))[0]
     for _ in range(rounds):
@@ -120,7 +122,14 @@ def _search(queries, codes, nearest: int, whole: bool):
                 best[q] = score[top], found[top]
         count = [len(s) for s, _ in best]
         if sum(count):
-            yield pa.record_batch([pa.array(np.repeat(ids, count)), pa.array(np.concatenate([i for _, i in best])), pa.array(np.concatenate([s for s, _ in best]))], names=["query_id", "vec_id", "score"])
+            yield pa.record_batch(
+                [
+                    pa.array(np.repeat(ids, count)),
+                    pa.array(np.concatenate([i for _, i in best])),
+                    pa.array(np.concatenate([s for s, _ in best])),
+                ],
+                names=["query_id", "vec_id", "score"],
+            )
 
     return run
 
@@ -140,7 +149,11 @@ def nearest_vectors(vectors: DataFrame, asked: Column, nearest: int = NEAREST) -
     and ``score`` (cosine); equal scores go to the smaller id.
     """
     spark = vectors.sparkSession
-    vectors = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.coalesce(asked, F.lit(False)).alias("asked"))
+    vectors = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.col("embedding").cast("array<double>").alias("embedding"),
+        F.coalesce(asked, F.lit(False)).alias("asked"),
+    )
     usual = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -148,7 +161,9 @@ def nearest_vectors(vectors: DataFrame, asked: Column, nearest: int = NEAREST) -
 
     def rows(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         table = df.select("vec_id", "embedding").toArrow()
-        return table["vec_id"].to_numpy(), table["embedding"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        return table["vec_id"].to_numpy(), table["embedding"].combine_chunks().flatten().to_numpy().reshape(
+            table.num_rows, -1
+        )
 
     _, sample = rows(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE))
     codes = spark.sparkContext.broadcast(learn(sample / np.linalg.norm(sample, axis=1)[:, None]))
@@ -159,10 +174,16 @@ def nearest_vectors(vectors: DataFrame, asked: Column, nearest: int = NEAREST) -
         found = None
         for i in range(blocks):
             sent = spark.sparkContext.broadcast(rows(some.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i)))
-            part = vectors.select("vec_id", "embedding").mapInArrow(_search(sent, codes, nearest, whole), "query_id long, vec_id long, score double")
+            part = vectors.select("vec_id", "embedding").mapInArrow(
+                _search(sent, codes, nearest, whole), "query_id long, vec_id long, score double"
+            )
             found = part if found is None else found.union(part)
         first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return settled(found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score"))
+        return settled(
+            found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= nearest).select(
+                "query_id", "rank", "vec_id", "score"
+            )
+        )
 
     queries = vectors.where("asked")
     found = search(queries, whole=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
@@ -14,7 +14,9 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
-def pattern_spans(text: Column, pattern: str, kind: str, place: int, keep: Callable[[Column], Column] | None = None) -> Column:
+def pattern_spans(
+    text: Column, pattern: str, kind: str, place: int, keep: Callable[[Column], Column] | None = None
+) -> Column:
     """Leftmost matches of ``pattern`` that do not overlap, as an array of spans.
 
     A span has its ``start`` and ``end`` (code points, end exclusive), the
@@ -23,16 +25,24 @@ def pattern_spans(text: Column, pattern: str, kind: str, place: int, keep: Calla
     string. The text is cut at the matches, so the lengths of pieces and matches
     give the positions.
     """
-    pieces = F.arrays_zip(F.split(text, F.lit(pattern), -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    pieces = F.arrays_zip(
+        F.split(text, F.lit(pattern), -1).alias("piece"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+    )
 
     def step(so_far: Column, x: Column) -> Column:
         start = so_far["upto"] + F.length(x["piece"])
         end = start + F.coalesce(F.length(x["match"]), F.lit(0))
         wanted = x["match"].isNotNull() if keep is None else x["match"].isNotNull() & keep(x["match"])
         span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("upto"), F.when(wanted, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"))
+        return F.struct(
+            end.alias("upto"),
+            F.when(wanted, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"),
+        )
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("upto"), no_spans().alias("spans")), step, lambda found: found["spans"])
+    return F.aggregate(
+        pieces, F.struct(F.lit(0).alias("upto"), no_spans().alias("spans")), step, lambda found: found["spans"]
+    )
 
 
 def in_order(*spans: Column) -> Column:
@@ -51,3 +61,29 @@ def count_of(spans: Column, kind: str) -> Column:
 def written(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def masked(found: DataFrame, removed: tuple[str, ...] = ()) -> DataFrame:
+    """``found`` with the ``spans`` of its ``text`` replaced by their kind in brackets.
+
+    Spans of the kinds in ``removed`` leave nothing. Of overlapping spans the
+    first counts. A null text stays null.
+    """
+    text = F.col("text")
+
+    def step(so_far: Column, span: Column) -> Column:
+        free = span["start"] >= so_far["upto"]
+        before = F.substring(text, so_far["upto"] + 1, span["start"] - so_far["upto"])
+        label = F.concat(F.lit("["), span["kind"], F.lit("]"))
+        if removed:
+            label = F.when(span["kind"].isin(*removed), F.lit("")).otherwise(label)
+        return F.struct(
+            F.greatest(so_far["upto"], span["end"]).alias("upto"),
+            F.when(free, F.concat(so_far["text"], before, label)).otherwise(so_far["text"]).alias("text"),
+        )
+
+    start = F.struct(F.lit(0).alias("upto"), F.lit("").alias("text"))
+    whole = F.aggregate(
+        "spans", start, step, lambda x: F.concat(x["text"], F.substring(text, x["upto"] + 1, F.length(text)))
+    )
+    return found.withColumn("text", F.when(F.size("spans") > 0, whole).otherwise(text))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm.patterns import count_of, in_order, no_spans, of_kinds, pattern_spans, written
+from dosewise.llm.patterns import count_of, in_order, masked, no_spans, of_kinds, pattern_spans, written
 from dosewise.llm.tables import broadcast_if_small, settled
 from dosewise.sources import read_table
 
@@ -47,9 +47,24 @@ def personal_spans(text: Column) -> Column:
 
     return in_order(
         if_any(F.contains(text, F.lit("@")), pattern_spans(text, EMAIL, "email", 0)),
-        if_any(F.rlike(text, F.lit(IP)), pattern_spans(text, IP, "ip", 1, lambda m: F.rlike(m, F.lit(rf"^{BYTE}(?:\.{BYTE}){{3}}$")))),
-        if_any(F.rlike(text, F.lit(CARD)), pattern_spans(text, CARD, "card", 2, lambda m: (F.length(_digits(m)) <= 19) & F.call_function("luhn_check", _digits(m)))),
-        if_any(F.contains(text, F.lit("+")), pattern_spans(text, PHONE, "phone", 3, lambda m: F.length(_digits(m)).between(9, 15))),
+        if_any(
+            F.rlike(text, F.lit(IP)),
+            pattern_spans(text, IP, "ip", 1, lambda m: F.rlike(m, F.lit(rf"^{BYTE}(?:\.{BYTE}){{3}}$"))),
+        ),
+        if_any(
+            F.rlike(text, F.lit(CARD)),
+            pattern_spans(
+                text,
+                CARD,
+                "card",
+                2,
+                lambda m: (F.length(_digits(m)) <= 19) & F.call_function("luhn_check", _digits(m)),
+            ),
+        ),
+        if_any(
+            F.contains(text, F.lit("+")),
+            pattern_spans(text, PHONE, "phone", 3, lambda m: F.length(_digits(m)).between(9, 15)),
+        ),
     )
 
 
@@ -68,19 +83,33 @@ def revealing_terms(found: DataFrame, least: float = GENERALISE_FROM) -> DataFra
     left = F.when(start > BESIDE, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
     right = F.regexp_replace(F.substring(F.col("text"), end + 1, F.lit(BESIDE)), r"\p{L}+$", "")
     entities = settled(
-        entities.select("doc_id", F.substring(F.col("text"), start + 1, end - start).alias("entity"), F.array_distinct(F.regexp_extract_all(F.lower(F.concat(left, F.lit(" "), right)), F.lit(WORD), F.lit(0))).alias("terms"))
+        entities.select(
+            "doc_id",
+            F.substring(F.col("text"), start + 1, end - start).alias("entity"),
+            F.array_distinct(
+                F.regexp_extract_all(F.lower(F.concat(left, F.lit(" "), right)), F.lit(WORD), F.lit(0))
+            ).alias("terms"),
+        )
     )
-    alone = entities.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity")).where(F.col("with_entity") >= LEAST_TOGETHER)
+    alone = entities.groupBy("entity").agg(
+        F.count_distinct("doc_id").alias("with_entity")
+    ).where(F.col("with_entity") >= LEAST_TOGETHER)
     pairs = entities.select("doc_id", "entity", F.explode("terms").alias("term")).distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_TOGETHER)
+    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("together")).where(
+        F.col("together") >= LEAST_TOGETHER
+    )
     together = settled(together.join(alone, "entity"))
 
     terms = broadcast_if_small(settled(together.select("term").distinct()), 40)
     words = found.select("doc_id", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
     held = settled(words.join(terms, "term", "left_semi").distinct())
     spread = held.groupBy("term").agg(F.count("*").alias("with_term"))
-    share = F.log(F.col("together") * documents / (F.col("with_entity") * F.col("with_term"))) / F.log(documents / F.col("with_entity"))
-    known = together.join(spread, "term").where(F.col("with_entity") < documents).groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= least)
+    share = F.log(
+        F.col("together") * documents / (F.col("with_entity") * F.col("with_term"))
+    ) / F.log(documents / F.col("with_entity"))
+    known = together.join(spread, "term").where(
+        F.col("with_entity") < documents
+    ).groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= least)
     return held.join(broadcast_if_small(settled(known), 48), "term").select("doc_id", "term", "disclosure")
 
 
@@ -92,20 +121,32 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``general`` and ``remove`` mark terms by how much they reveal. Spans are in
     order of position and may overlap.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
+    docs = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    ).where("doc_id is not null")
     found = docs.withColumn("spans", personal_spans(F.col("text")))
     terms = revealing_terms(found).groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("disclosure") < REMOVE_FROM, F.col("term"))).alias("general"),
         F.collect_set(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("term"))).alias("remove"),
     )
-    found = found.join(broadcast_if_small(settled(terms), 48 + 24 * (F.size("general") + F.size("remove"))), "doc_id", "left")
+    found = found.join(
+        broadcast_if_small(settled(terms), 48 + 24 * (F.size("general") + F.size("remove"))), "doc_id", "left"
+    )
     more = [
-        F.when(F.size(kind) > 0, pattern_spans(F.col("text"), WORD, kind, place, lambda m, kind=kind: F.array_contains(kind, F.lower(m)))).otherwise(no_spans())
+        F.when(
+            F.size(kind) > 0,
+            pattern_spans(F.col("text"), WORD, kind, place, lambda m, kind=kind: F.array_contains(kind, F.lower(m))),
+        ).otherwise(no_spans())
         for place, kind in enumerate(("general", "remove"), len(KINDS))
     ]
     return found.select("doc_id", "text", in_order(F.col("spans"), *more).alias("spans"))
 
 
+def sanitised(found: DataFrame) -> DataFrame:
+    """Texts of ``find_personal_data`` with values and general terms as placeholders and revealing terms removed."""
+    return masked(found, removed=("remove",))
+
+
 def corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts, a digest of the values' spans, and all spans."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))

@@ -80,7 +80,11 @@ class Transducer:
         self.hashes, self.found = hashes[order], np.array(list(self.ids.values()))[order]
         self.longest = int(length.max())
         # what each piece stands for, as bytes
-        spelled = [bytes([int(p[3:5], 16)]) if kinds[i] == BYTE else p.replace(chr(MARK), " ").encode() if kinds[i] == NORMAL else b"" for i, p in enumerate(pieces)]
+        spelled = [
+            bytes(
+                [int(p[3:5], 16)]
+            ) if kinds[i] == BYTE else p.replace(chr(MARK), " ").encode() if kinds[i] == NORMAL else b"" for i, p in enumerate(pieces)
+        ]
         self.spelled, self.spelled_at = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])
         self.known, self.allowed = np.zeros(0, np.int64), np.zeros(0, bool)
 
@@ -128,7 +132,11 @@ class Transducer:
             missing = self.known[np.minimum(place, len(self.known) - 1)] != keys
         if missing.any():
             new = np.unique(keys[missing])
-            pairs = [([self.pieces[k // len(self.pieces) - 1]] if k >= len(self.pieces) else []) + [self.pieces[k % len(self.pieces)]] for k in new.tolist()]
+            pairs = [
+                (
+                    [self.pieces[k // len(self.pieces) - 1]] if k >= len(self.pieces) else []
+                ) + [self.pieces[k % len(self.pieces)]] for k in new.tolist()
+            ]
             allowed = np.array([self.merged("".join(pair)) == pair for pair in pairs])
             at = np.searchsorted(self.known, new)
             self.known, self.allowed = np.insert(self.known, at, new), np.insert(self.allowed, at, allowed)
@@ -182,7 +190,9 @@ class Transducer:
             times[odd] = [len(s) for s in spelled]
             to = np.cumsum(times) - times
             owner, piece = np.repeat(owner, times), np.repeat(piece, times)
-            piece[np.repeat(to[odd], times[odd]) + np.concatenate([np.arange(len(s)) for s in spelled])] = np.concatenate(spelled)
+            piece[
+                np.repeat(to[odd], times[odd]) + np.concatenate([np.arange(len(s)) for s in spelled])
+            ] = np.concatenate(spelled)
         return piece, np.bincount(owner, minlength=len(starts))
 
     def encode(self, column: pa.Array) -> pa.Array:
@@ -205,7 +215,9 @@ class Transducer:
             starts = np.flatnonzero(begins)
             ends = np.append(starts[1:], len(points))[: len(starts)]
             if len(starts):
-                _, first, which = np.unique(hash_slices(points.astype(np.uint64), starts, ends), return_index=True, return_inverse=True)
+                _, first, which = np.unique(
+                    hash_slices(points.astype(np.uint64), starts, ends), return_index=True, return_inverse=True
+                )
                 pieces, count = self.shortest(points, starts[first], ends[first])
                 offset = np.cumsum(count) - count
                 size = count[which]
@@ -215,7 +227,11 @@ class Transducer:
                 total[filled] = np.add.reduceat(size, np.searchsorted(starts, heads))
             else:
                 ids, total = np.zeros(0, np.int64), np.zeros(until - row, np.int64)
-            found.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(total)]).astype(np.int32), pa.array(ids.astype(np.int32))))
+            found.append(
+                pa.ListArray.from_arrays(
+                    np.concatenate([[0], np.cumsum(total)]).astype(np.int32), pa.array(ids.astype(np.int32))
+                )
+            )
             row = until
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
@@ -228,7 +244,9 @@ class Transducer:
             size = (self.spelled_at[ids + 1] - self.spelled_at[ids]) if len(ids) else np.zeros(0, np.int64)
             to = np.cumsum(size) - size
             text = self.spelled[np.repeat(self.spelled_at[ids] - to, size) + np.arange(size.sum())].tobytes()
-            ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(some.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])]
+            ends = np.concatenate([[0], np.cumsum(size)])[
+                np.concatenate([[0], np.cumsum(some.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+            ]
             found += [text[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends[:-1], ends[1:])]
         return pa.array(found, pa.string())
 
@@ -250,7 +268,9 @@ def encoded(docs: DataFrame, model: str, back: bool = False) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             ids = sent.value.encode(batch.column(text))
-            yield pa.record_batch([*batch.columns, ids, *([sent.value.decode(ids)] if back else [])], names=schema.names)
+            yield pa.record_batch(
+                [*batch.columns, ids, *([sent.value.decode(ids)] if back else [])], names=schema.names
+            )
 
     return docs.mapInArrow(run, schema)
 
@@ -276,4 +296,9 @@ def model_file() -> str:
 def corpus_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return encoded(docs, model_file(), back=True).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", (F.col("decoded_text") == F.col("text")).alias("same_text"))
+    return encoded(docs, model_file(), back=True).select(
+        "doc_id",
+        F.size("token_ids").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded_text") == F.col("text")).alias("same_text"),
+    )

@@ -37,8 +37,12 @@ def reply_links(messages: DataFrame) -> DataFrame:
     message matches). Equal messages are taken for the one with the smallest id;
     a message only answers one with a smaller id.
     """
-    rows = messages.select(F.col("message_id").cast("long").alias("message_id"), "role", F.coalesce("text", F.lit("")).alias("text")).where("message_id is not null")
-    rows = rows.groupBy("message_id").agg(F.min(F.struct("role", "text")).alias("row")).select("message_id", "row.role", "row.text")
+    rows = messages.select(
+        F.col("message_id").cast("long").alias("message_id"), "role", F.coalesce("text", F.lit("")).alias("text")
+    ).where("message_id is not null")
+    rows = rows.groupBy("message_id").agg(
+        F.min(F.struct("role", "text")).alias("row")
+    ).select("message_id", "row.role", "row.text")
     quoted = F.regexp_replace(F.regexp_replace("text", PLAIN, ""), LEVEL, "")
     rows = settled(
         rows.select(
@@ -53,7 +57,9 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
     def first_with(key: str) -> DataFrame:
         """The first message of each hash; copies are combined before they are joined."""
-        return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("message_id").alias(f"by_{key}")).withColumnRenamed(key, f"quotes_{key}")
+        return rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.min("message_id").alias(f"by_{key}")
+        ).withColumnRenamed(key, f"quotes_{key}")
 
     linked = rows.join(first_with("whole"), "quotes_whole", "left").join(first_with("words"), "quotes_words", "left")
     earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_whole", "by_words")]
@@ -72,16 +78,34 @@ def conversations(messages: DataFrame) -> DataFrame:
     # ancestors by doubling: each step appends the ancestors of the furthest one
     paths = settled(links.select("message_id", F.array("message_id").alias("path"), F.col("parent_id").alias("next")))
     while not paths.where("next is not null").isEmpty():
-        further = paths.select(F.col("message_id").alias("next"), F.col("path").alias("more"), F.col("next").alias("after"))
-        paths = settled(paths.join(further, "next", "left").select("message_id", F.concat("path", F.coalesce("more", F.array().cast("array<long>"))).alias("path"), F.col("after").alias("next")))
+        further = paths.select(
+            F.col("message_id").alias("next"), F.col("path").alias("more"), F.col("next").alias("after")
+        )
+        paths = settled(
+            paths.join(further, "next", "left").select(
+                "message_id",
+                F.concat("path", F.coalesce("more", F.array().cast("array<long>"))).alias("path"),
+                F.col("after").alias("next"),
+            )
+        )
     answered = links.where("parent_id is not null").select(F.col("parent_id").alias("message_id")).distinct()
     last = paths.join(answered, "message_id", "left_anti")
-    steps = last.select(F.col("message_id").alias("conversation_id"), F.posexplode(F.reverse("path")).alias("at", "message_id"))
+    steps = last.select(
+        F.col("message_id").alias("conversation_id"), F.posexplode(F.reverse("path")).alias("at", "message_id")
+    )
     turns = steps.join(links.select("message_id", "role", "own_text"), "message_id")
-    turns = turns.groupBy("conversation_id").agg(F.array_sort(F.collect_list(F.struct("at", "message_id", F.col("role").alias("role"), F.col("own_text").alias("content")))).alias("turns"))
+    turns = turns.groupBy("conversation_id").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct("at", "message_id", F.col("role").alias("role"), F.col("own_text").alias("content"))
+            )
+        ).alias("turns")
+    )
     return turns.select(
         "conversation_id",
         F.element_at("turns", 1)["message_id"].alias("root_id"),
         F.col("turns.message_id").alias("message_ids"),
-        F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content"))).alias("messages"),
+        F.transform(
+            "turns", lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content"))
+        ).alias("messages"),
     )

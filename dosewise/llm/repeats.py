@@ -24,14 +24,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import broadcast_if_small, cut, in_slices, pack, parts_of, settled, unpack
+from dosewise.llm.tables import broadcast_if_small, cut, in_slices, pack, parts_of, settled, texts_of, unpack
 from dosewise.llm.words import word_blocks
 from dosewise.sources import read_table
 
 WINDOW_WORDS = 13
 INDEX_ROWS = 1 << 19  # windows that a task gathers before it sends them on
 
-PACKED = pa.schema([("part", pa.int64()), ("hash", pa.binary()), ("doc", pa.binary()), ("at", pa.binary()), ("ref", pa.binary()), ("ref_at", pa.binary())])
+PACKED = pa.schema(
+    [
+        ("part", pa.int64()),
+        ("hash", pa.binary()),
+        ("doc", pa.binary()),
+        ("at", pa.binary()),
+        ("ref", pa.binary()),
+        ("ref_at", pa.binary()),
+    ]
+)
 PACKED_DDL = "part long, hash binary, doc binary, at binary, ref binary, ref_at binary"
 FACTORS_DDL = "doc_id long, starts array<int>, ends array<int>, refs array<long>"
 
@@ -119,7 +128,9 @@ def _parse(size: int):
         order = np.lexsort((at, doc))
         doc, at = doc[order], at[order]
         ref, ref_at = unpack(found["ref"], np.int64)[order], unpack(found["ref_at"], np.int32)[order]
-        goes_on = (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + 1) & (ref[1:] == ref[:-1]) & (ref_at[1:] == ref_at[:-1] + 1)
+        goes_on = (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + 1) & (ref[1:] == ref[:-1]) & (
+            ref_at[1:] == ref_at[:-1] + 1
+        )
         first = np.concatenate([[0], np.flatnonzero(~goes_on) + 1])
         last = np.append(first[1:], len(doc)) - 1
         docs, starts, ends = doc[first], at[first], at[last] + size
@@ -142,7 +153,7 @@ def repeated_factors(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     document do not count.
     """
     parts = parts_of(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    rows = texts_of(docs)
     index = rows.mapInArrow(_index(parts, size), PACKED_DDL)
     found = index.groupBy("part").applyInArrow(_look_up(parts), PACKED_DDL)
     return found.groupBy("part").applyInArrow(_parse(size), FACTORS_DDL)
@@ -163,7 +174,15 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(len(words))
             removed.append(len(words) - len(left))
             kept.append(b" ".join(left).decode())
-        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept_text"])
+        yield pa.record_batch(
+            [
+                pa.array(ids, pa.int64()),
+                pa.array(counts, pa.int64()),
+                pa.array(removed, pa.int64()),
+                pa.array(kept, pa.string()),
+            ],
+            names=["doc_id", "n_words", "n_removed", "kept_text"],
+        )
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -175,7 +194,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """
     factors = settled(repeated_factors(docs, size))
     factors = broadcast_if_small(factors, 48 + 16 * F.size("starts"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    rows = texts_of(docs)
     joined = rows.join(factors, "doc_id", "left").select("doc_id", "text", "starts", "ends")
     return joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept_text string")
 

@@ -34,7 +34,9 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -117,8 +119,12 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     low = docs.select("doc_id", F.lower("text").alias("low"))
     present = F.array_compact(F.array(*(F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams)))
     postings = low.select("doc_id", F.explode(present).alias("trigram"))
-    query = docs.sparkSession.createDataFrame(asked, "rule string, clause int, alternative int, trigram string, trigrams int, clauses int")
-    met = postings.join(F.broadcast(query), "trigram").groupBy("doc_id", "rule", "clause", "alternative", "trigrams", "clauses").count().where("count = trigrams")
+    query = docs.sparkSession.createDataFrame(
+        asked, "rule string, clause int, alternative int, trigram string, trigrams int, clauses int"
+    )
+    met = postings.join(F.broadcast(query), "trigram").groupBy(
+        "doc_id", "rule", "clause", "alternative", "trigrams", "clauses"
+    ).count().where("count = trigrams")
     met = met.groupBy("doc_id", "rule", "clauses").agg(F.count_distinct("clause").alias("met")).where("met = clauses")
     return met.groupBy("doc_id").agg(F.collect_set("rule").alias("rules"))
 
@@ -141,28 +147,21 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     docs = docs.drop("spans", "rules")
     columns = docs.columns
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
-    picked = settled(candidates(docs.where("doc_id is not null"), tuple(rule for rule in rules if rule.kind in indexed)))
+    picked = settled(
+        candidates(docs.where("doc_id is not null"), tuple(rule for rule in rules if rule.kind in indexed))
+    )
     docs = docs.join(broadcast_if_small(picked, 80), "doc_id", "left")
     spans = []
     for place, rule in enumerate(rules):
         found = _search(rule, place, F.col("text"))
-        spans.append(F.when(F.col("doc_id").isNull() | F.array_contains("rules", rule.kind), found).otherwise(no_spans()) if rule.kind in indexed else found)
+        spans.append(
+            F.when(
+                F.col("doc_id").isNull() | F.array_contains("rules", rule.kind), found
+            ).otherwise(no_spans()) if rule.kind in indexed else found
+        )
     return docs.select(*columns, F.coalesce(in_order(*spans), no_spans()).alias("spans"))
 
 
-def masked(found: DataFrame) -> DataFrame:
-    """Texts with every secret replaced by its kind in brackets; of overlapping spans the first counts."""
-
-    def step(so_far: Column, span: Column) -> Column:
-        free = span["start"] >= so_far["upto"]
-        text = F.concat(so_far["text"], F.substring(F.col("text"), so_far["upto"] + 1, span["start"] - so_far["upto"]), F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(F.when(free, span["end"]).otherwise(F.greatest(so_far["upto"], span["end"])).alias("upto"), F.when(free, text).otherwise(so_far["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).alias("upto"), F.lit("").alias("text"))
-    whole = F.aggregate("spans", start, step, lambda x: F.concat(x["text"], F.substring(F.col("text"), x["upto"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, whole).otherwise(F.col("text")))
-
-
 def corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts, a digest of the base rules' spans, and all spans."""
     found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.llm.components import components
-from dosewise.llm.tables import broadcast_if_small, cut, in_slices, pack, parts_of, settled, unpack
+from dosewise.llm.tables import broadcast_if_small, cut, in_slices, pack, parts_of, settled, texts_of, unpack
 from dosewise.llm.words import mix, word_blocks
 from dosewise.sources import read_table
 
@@ -44,7 +44,19 @@ FREQUENT_FROM = 64  # documents with a token, from which it can count as frequen
 FREQUENT_MOST = 1 << 20  # frequent tokens at most: those in more than this share of all tokens
 SINGLE_BELOW = 16  # smaller sets are indexed by single tokens only
 
-PACKED = pa.schema([("part", pa.int64()), ("token", pa.binary()), ("doc", pa.binary()), ("count", pa.binary()), ("n", pa.binary()), ("set_a", pa.binary()), ("set_b", pa.binary())])
+NOBODY = np.iinfo(np.int64).min  # for a token that several documents of one task have
+
+PACKED = pa.schema(
+    [
+        ("part", pa.int64()),
+        ("token", pa.binary()),
+        ("doc", pa.binary()),
+        ("count", pa.binary()),
+        ("n", pa.binary()),
+        ("set_a", pa.binary()),
+        ("set_b", pa.binary()),
+    ]
+)
 PACKED_DDL = "part long, token binary, doc binary, count binary, n binary, set_a binary, set_b binary"
 COUNTED = ["doc_id", "token", "count", "n", "set_a", "set_b"]
 
@@ -77,7 +89,7 @@ def _send(parts: int, words: int):
         yield _rows(-1 - ids % parts, None, ids, local, sizes, set_a, set_b)
         once = np.sort(order[~shared])
         first = order[starts[many]]
-        token, doc = token[np.concatenate([once, first])], np.concatenate([ids[row[once]], np.full(len(first), -1)])
+        token, doc = token[np.concatenate([once, first])], np.concatenate([ids[row[once]], np.full(len(first), NOBODY)])
         count = np.concatenate([np.ones(len(once), np.int64), (ends - starts)[many]])
         part = ((token >> np.uint64(16)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         yield _rows(part, token, doc, count, None, None, None)
@@ -111,7 +123,11 @@ def _rows(part: np.ndarray, *columns) -> pa.RecordBatch:
     starts, ends = cut(part[order])
     arrays = [pa.array(part[order][starts], pa.int64())]
     for values in columns:
-        arrays.append(pa.nulls(len(starts), pa.binary()) if values is None else pa.array([pack(values[order[a:b]]) for a, b in zip(starts, ends)], pa.binary()))
+        arrays.append(
+            pa.nulls(len(starts), pa.binary()) if values is None else pa.array(
+                [pack(values[order[a:b]]) for a, b in zip(starts, ends)], pa.binary()
+            )
+        )
     return pa.record_batch(arrays, schema=PACKED)
 
 
@@ -127,13 +143,18 @@ def _count(parts: int):
         starts, ends = cut(token[order])
         shared = order[np.repeat(ends - starts > 1, ends - starts)]
         docs, shares = np.unique(doc[shared], return_counts=True)
-        docs, shares = docs[docs >= 0], shares[docs >= 0]
+        docs, shares = docs[docs != NOBODY], shares[docs != NOBODY]
         none = np.zeros(len(docs), np.int64)
         total = np.add.reduceat(count[order], starts) if len(starts) else count
         often = total >= FREQUENT_FROM
         tokens = token[order[starts[often]]]
         where = np.full(len(tokens), key[0].as_py())
-        return pa.Table.from_batches([_rows(-1 - docs % parts, None, docs, shares, none, none, none), _rows(where, tokens, None, total[often], None, None, None)])
+        return pa.Table.from_batches(
+            [
+                _rows(-1 - docs % parts, None, docs, shares, none, none, none),
+                _rows(where, tokens, None, total[often], None, None, None),
+            ]
+        )
 
     return run
 
@@ -214,7 +235,15 @@ def _keys(frequent, words: int, percent: int):
                         docs.append(np.full(len(found), ids[first + doc[a]]))
                         sizes.append(np.full(len(found), n))
                 if keys:
-                    yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(docs)), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(bounds))], names=["key", "doc_id", "n", "most"])
+                    yield pa.record_batch(
+                        [
+                            pa.array(np.concatenate(keys).view(np.int64)),
+                            pa.array(np.concatenate(docs)),
+                            pa.array(np.concatenate(sizes)),
+                            pa.array(np.concatenate(bounds)),
+                        ],
+                        names=["key", "doc_id", "n", "most"],
+                    )
 
     return run
 
@@ -258,14 +287,22 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     """
     spark = docs.sparkSession
     parts = parts_of(spark)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    rows = texts_of(docs)
     counted = rows.mapInArrow(_send(parts, words), PACKED_DDL).groupBy("part").applyInArrow(_count(parts), PACKED_DDL)
     counted = settled(counted.groupBy("part").applyInArrow(_total, ", ".join(f"{name} long" for name in COUNTED)))
 
-    profiles = counted.where("doc_id is not null").select("doc_id", F.col("n").alias("n_shingles"), F.col("count").alias("shared"), "set_a", "set_b")
+    profiles = counted.where("doc_id is not null").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("count").alias("shared"), "set_a", "set_b"
+    )
     sets = ["n_shingles", "set_a", "set_b"]
-    classes = settled(profiles.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("class_id"), F.max("shared").alias("shared"), F.count("*").alias("docs")))
-    heads = classes.where(F.col("shared") * 100 >= F.col("n_shingles") * percent).select(F.col("class_id").alias("doc_id"))
+    classes = settled(
+        profiles.where("n_shingles > 0").groupBy(*sets).agg(
+            F.min("doc_id").alias("class_id"), F.max("shared").alias("shared"), F.count("*").alias("docs")
+        )
+    )
+    heads = classes.where(
+        F.col("shared") * 100 >= F.col("n_shingles") * percent
+    ).select(F.col("class_id").alias("doc_id"))
 
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     often = counted.where(F.col("token").isNotNull() & (F.col("count") > total // FREQUENT_MOST)).select("token")
@@ -276,9 +313,13 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     linked = _component_of_each(index, texts, words, percent)
 
     copies = broadcast_if_small(classes.where("docs > 1").select(*sets, "class_id"), 48)
-    found = profiles.select("doc_id", *sets).join(copies, sets, "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    found = profiles.select("doc_id", *sets).join(copies, sets, "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id")
+    )
     found = found.join(broadcast_if_small(linked.toDF("class_id", "component_id"), 32), "class_id", "left")
-    return found.select("doc_id", "n_shingles", "class_id", F.coalesce("component_id", "class_id").alias("component_id"))
+    return found.select(
+        "doc_id", "n_shingles", "class_id", F.coalesce("component_id", "class_id").alias("component_id")
+    )
 
 
 def _component_of_each(index: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -286,22 +327,41 @@ def _component_of_each(index: DataFrame, texts: DataFrame, words: int, percent:
     # the overlap that two sets of these sizes need is within what the key allows
     fits = F.least("most_a", "most_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
 
-    first = index.groupBy("key").agg(F.min(F.struct("doc_id", "n", "most")).alias("first"), F.count("*").alias("docs")).where("docs > 1")
+    first = index.groupBy("key").agg(
+        F.min(F.struct("doc_id", "n", "most")).alias("first"), F.count("*").alias("docs")
+    ).where("docs > 1")
     index = settled(index.join(first.select("key", "first"), "key"))
-    near = index.select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b"), F.col("first.most").alias("most_a"), F.col("most").alias("most_b")).where("a <> b")
+    near = index.select(
+        F.col("first.doc_id").alias("a"),
+        F.col("doc_id").alias("b"),
+        F.col("first.n").alias("n_a"),
+        F.col("n").alias("n_b"),
+        F.col("first.most").alias("most_a"),
+        F.col("most").alias("most_b"),
+    ).where("a <> b")
     near = settled(near.where(fits).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
     links = _verified(near, texts, words, percent)
 
     # documents that share a key but are not connected yet
     linked = settled(components(links))
     so_far = broadcast_if_small(linked.toDF("doc_id", "component"), 32)
-    placed = index.select("key", "doc_id", "n", "most").join(so_far, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    placed = index.select("key", "doc_id", "n", "most").join(so_far, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
+    )
+    mixed = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low < high").select("key")
     placed = settled(placed.join(mixed, "key"))
-    others = placed.groupBy("key", F.col("component").alias("other")).agg(F.min("n").alias("n_b"), F.max("most").alias("most_b"))
-    pairs = placed.toDF("key", "a", "n_a", "most_a", "component").join(others, "key").where("component < other").where(fits).drop("component", "n_b", "most_b")
+    others = placed.groupBy("key", F.col("component").alias("other")).agg(
+        F.min("n").alias("n_b"), F.max("most").alias("most_b")
+    )
+    pairs = placed.toDF(
+        "key", "a", "n_a", "most_a", "component"
+    ).join(others, "key").where("component < other").where(fits).drop("component", "n_b", "most_b")
     pairs = pairs.join(placed.toDF("key", "b", "n_b", "most_b", "other"), ["key", "other"]).where(fits)
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
+    pairs = pairs.select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    ).distinct().join(near, ["a", "b"], "left_anti")
     more = _verified(pairs, texts, words, percent)
     return linked if more.isEmpty() else settled(components(links.union(more)))
 

@@ -16,6 +16,12 @@ BROADCAST_BYTES = 64 << 20
 SLICE_BYTES = 4 << 20
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that have an id."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.where("doc_id is not null")
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder, where lost executors cannot take it."""
     shared_root(df.sparkSession)
@@ -57,7 +63,11 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(column: pa.ChunkedArray, dtype) -> np.ndarray:
     """All values of a column of packed arrays, in row order."""
     width = np.dtype(dtype).itemsize // 2
-    rows = [np.frombuffer(x.as_buffer(), np.uint16).reshape(width, -1).T for x in column if x.is_valid and len(x.as_buffer())]
+    rows = [
+        np.frombuffer(
+            x.as_buffer(), np.uint16
+        ).reshape(width, -1).T for x in column if x.is_valid and len(x.as_buffer())
+    ]
     if not rows:
         return np.zeros(0, dtype)
     return np.ascontiguousarray(np.concatenate(rows)).view(dtype).ravel()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import in_slices, settled
+from dosewise.llm.tables import in_slices, settled, texts_of
 from dosewise.llm.toxicity import held_out
 from dosewise.llm.words import text_buffers, word_blocks
 from dosewise.sources import read_table
@@ -28,7 +28,18 @@ TO_COMMON = 0.1  # share of the common covariance in each class's own
 TO_ROUND = 0.02  # share of the identity, scaled to the mean variance
 GOOD_FROM = 0.3  # score from which a text counts as good
 
-STATISTICS = ["words", "distinct_words", "word_length", "repeats", "line_length", "symbols", "digits", "capitals", "stops", "commas"]
+STATISTICS = [
+    "words",
+    "distinct_words",
+    "word_length",
+    "repeats",
+    "line_length",
+    "symbols",
+    "digits",
+    "capitals",
+    "stops",
+    "commas",
+]
 
 
 def _kinds() -> np.ndarray:
@@ -36,7 +47,9 @@ def _kinds() -> np.ndarray:
     table = np.zeros((256, 6), np.uint8)
     for value in range(33, 127):
         c = chr(value)
-        table[value] = [not c.isalnum() and c not in ".,;:!?'\"-()", c.isdigit(), c.isupper(), c in ".!?", c == ",", False]
+        table[value] = [
+            not c.isalnum() and c not in ".,;:!?'\"-()", c.isdigit(), c.isupper(), c in ".!?", c == ",", False
+        ]
     table[10, 5] = 1
     return table
 
@@ -65,7 +78,19 @@ def statistics(column: pa.Array) -> np.ndarray:
         again[1:] = (block.hashes[1:] == block.hashes[:-1]) & (doc[1:] == doc[:-1])
         distinct, repeats = (np.bincount(doc, x, len(block)) for x in (new, again))
         share = [np.sqrt(x / size) for x in (symbols, digits, capitals, stops, commas)]
-        found.append(np.stack([np.log1p(words), np.log1p(distinct), np.log(size / np.maximum(words, 1)), np.sqrt(repeats / np.maximum(words, 1)), np.log1p(words / (lines + 1)), *share], 1))
+        found.append(
+            np.stack(
+                [
+                    np.log1p(words),
+                    np.log1p(distinct),
+                    np.log(size / np.maximum(words, 1)),
+                    np.sqrt(repeats / np.maximum(words, 1)),
+                    np.log1p(words / (lines + 1)),
+                    *share,
+                ],
+                1,
+            )
+        )
     return np.concatenate(found)
 
 
@@ -79,7 +104,11 @@ class Densities:
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Probability of the good class."""
-        poor, good = (c - 0.5 * np.square((rows - m) @ f.T).sum(axis=1) for m, f, c in zip(self.means, self.factors, self.constants))
+        poor, good = (
+            c - 0.5 * np.square((rows - m) @ f.T).sum(axis=1) for m, f, c in zip(
+                self.means, self.factors, self.constants
+            )
+        )
         return 1 / (1 + np.exp(np.clip(poor - good, -50, 50)))
 
 
@@ -109,20 +138,26 @@ def measured(docs: DataFrame) -> DataFrame:
         for batch in in_slices(batches):
             rows = statistics(batch.column(1))
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(STATISTICS)
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))], names=["doc_id", "x"])
+            yield pa.record_batch(
+                [batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))], names=["doc_id", "x"]
+            )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    texts = texts_of(docs)
     return texts.mapInArrow(run, "doc_id long, x array<double>")
 
 
 def fit(rows: DataFrame, labels: DataFrame) -> Densities:
     """Model from the measured ``rows`` whose ``quality`` (0 or 1) is in ``labels``; all of them count."""
     size = len(STATISTICS)
-    labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")).where("doc_id is not null and quality in (0, 1)").distinct()
+    labels = labels.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")
+    ).where("doc_id is not null and quality in (0, 1)").distinct()
     # [1, x] times itself holds the count, the sums and the products
     x = F.concat(F.array(F.lit(1.0)), F.col("x"))
     products = F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: a * b)))
-    sums = rows.join(labels, "doc_id").select("quality", F.posexplode(products).alias("at", "value")).groupBy("quality", "at").agg(F.sum("value").alias("value"))
+    sums = rows.join(labels, "doc_id").select(
+        "quality", F.posexplode(products).alias("at", "value")
+    ).groupBy("quality", "at").agg(F.sum("value").alias("value"))
     moments = np.zeros((2, (size + 1) ** 2))
     for row in sums.collect():  # a few hundred rows, whatever the input
         moments[row["quality"], row["at"]] = row["value"]
@@ -137,7 +172,9 @@ def score_texts(rows: DataFrame, model: Densities) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            yield pa.record_batch([batch.column(0), pa.array(sent.value.score(x) if len(x) else np.zeros(0))], names=["doc_id", "score"])
+            yield pa.record_batch(
+                [batch.column(0), pa.array(sent.value.score(x) if len(x) else np.zeros(0))], names=["doc_id", "score"]
+            )
 
     return rows.mapInArrow(run, "doc_id long, score double")
 
@@ -147,4 +184,9 @@ def corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     rows = settled(measured(docs))
     scored = score_texts(rows, fit(rows, labels.where(~held_out("doc_id"))))
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+    return scored.select(
+        "doc_id",
+        held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )

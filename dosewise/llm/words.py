@@ -24,7 +24,9 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _NOT_ALPHANUMERIC = np.zeros(256, bool)
 _NOT_ALPHANUMERIC[:128] = [not chr(c).isalnum() for c in range(128)]
-_VALUE = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_VALUE = np.random.default_rng(20240501).integers(
+    1, 2**63, 256, dtype=np.int64
+).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _VALUE_LOWER = _VALUE.copy()
 _VALUE_LOWER[65:91] = _VALUE[97:123]
 
@@ -107,7 +109,9 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if column.null_count:
         column = column.fill_null("")
     _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    bounds = np.frombuffer(offsets, np.int64)[
+        column.offset : column.offset + len(column) + 1
+    ] if len(column) else np.zeros(1, np.int64)
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), bounds
 
 

@@ -117,7 +117,11 @@ def test_frequent_tokens_do_not_hide_links(spark, monkeypatch):
         for at in rng.integers(0, len(words), rng.integers(0, 3)):
             words[at] = f"new{i}"
         docs.append((i, " ".join(words)))
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    got = {
+        r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_documents(
+            spark.createDataFrame(docs, "doc_id long, text string")
+        ).collect()
+    }
     assert got == linked_components(docs)
 
 
@@ -140,13 +144,20 @@ def test_empty_tables_give_empty_results(spark):
     assert similar.similar_documents(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
     assert decontaminate.leaked_items(none, spark.createDataFrame([(1, A)], "item_id long, text string")).count() == 0
-    assert decontaminate.leaked_items(spark.createDataFrame([(1, A)], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")).count() == 0
+    assert decontaminate.leaked_items(
+        spark.createDataFrame([(1, A)], "doc_id long, text string"),
+        spark.createDataFrame([], "item_id long, text string"),
+    ).count() == 0
     assert text_quality.measured(none).count() == 0
 
 
 def test_edited_copies_of_items_are_found(spark, odd):
     edited = A.upper().replace("EPSILON", "changed").replace("NU XI", "NU, extra XI") + "!!"
-    docs = odd.select("doc_id", "text").union(spark.createDataFrame([(50, f"{B} {edited} {B}"), (51, "nothing of that kind here at all")], "doc_id long, text string"))
+    docs = odd.select("doc_id", "text").union(
+        spark.createDataFrame(
+            [(50, f"{B} {edited} {B}"), (51, "nothing of that kind here at all")], "doc_id long, text string"
+        )
+    )
     items = spark.createDataFrame([(7, A), (8, "word"), (9, None), (10, A)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.similarity for r in decontaminate.leaked_items(docs, items).collect()}
     assert {i for i, _ in found} == {1, 2, 3, 10, 50}
@@ -161,7 +172,12 @@ def test_alignment_scores_match_plain_smith_waterman():
         table = np.zeros((9, 15), int)
         for i in range(1, 9):
             for j in range(1, 15):
-                table[i, j] = max(0, table[i - 1, j - 1] + (2 if item[i - 1] == passage[j - 1] else -1), table[i - 1, j] - 1, table[i, j - 1] - 1)
+                table[i, j] = max(
+                    0,
+                    table[i - 1, j - 1] + (2 if item[i - 1] == passage[j - 1] else -1),
+                    table[i - 1, j] - 1,
+                    table[i, j - 1] - 1,
+                )
         assert decontaminate.align(item, passage[None, :])[0][0] == table.max()
 
 
@@ -170,7 +186,12 @@ def test_pieces_equal_the_library_and_decode(spark, odd):
 
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_file())
     texts = odd.select("doc_id", "text").union(table_docs(spark).select(F.col("doc_id") + 1000, "text"))
-    texts = texts.union(spark.createDataFrame([(100, "  two  blanks \n\t tab "), (101, "aaaaaaa aaaa"), (102, "‍<s> </s>"), (103, "y" * 3000)], "doc_id long, text string"))
+    texts = texts.union(
+        spark.createDataFrame(
+            [(100, "  two  blanks \n\t tab "), (101, "aaaaaaa aaaa"), (102, "‍<s> </s>"), (103, "y" * 3000)],
+            "doc_id long, text string",
+        )
+    )
     rows = pieces.decoded(pieces.encoded(texts, pieces.model_file()), pieces.model_file()).collect()
     assert len(rows) == texts.count()
     for r in rows:
@@ -203,7 +224,9 @@ def test_insults_with_gaps_and_inserted_characters_score_high(spark):
         texts.append(" ".join(words))
         labels.append(int(i % 3 == 0))
     machine = toxicity.train(pa.array(texts), np.array(labels))
-    score = machine.evidence(pa.array(["grubnak", "gru-b.nak", "g r u b n a k", "grubbnak", "seventeen", "", None]))[:, 0]
+    score = machine.evidence(
+        pa.array(["grubnak", "gru-b.nak", "g r u b n a k", "grubbnak", "seventeen", "", None])
+    )[:, 0]
     assert score[:3].min() > 0.8 and score[3] > 0.4 and score[4:].max() < 0.3
 
 
@@ -214,7 +237,9 @@ def test_scores_of_odd_texts_are_defined(spark, odd):
     one_class = toxicity.train(pa.array(["good day"]), np.array([0]))
     assert one_class.probability(pa.array(["x"]))[0] < 0.5
     rows = text_quality.measured(odd)
-    model = text_quality.fit(rows, spark.createDataFrame([(1, 1), (2, 1), (13, 0), (4, None)], "doc_id long, quality int"))
+    model = text_quality.fit(
+        rows, spark.createDataFrame([(1, 1), (2, 1), (13, 0), (4, None)], "doc_id long, quality int")
+    )
     scores = [r.score for r in text_quality.score_texts(rows, model).collect()]
     assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
 
