@@ -1,11 +1,11 @@
 """Conversations from messages that quote each other.
 
 Mail and forum messages often say what they answer only by quoting it. A line
-that starts with ">" is quoted, and each further ">" is one level deeper. With
-one level of marks taken off, the quoted lines are what the answered message
-looked like, its own quotes included. Both sides are normalised and hashed: the
-whole message, and its own words without any quotes. A reply is joined to the
-message that equals its quotation, or else to the one whose own words it quotes.
+that starts with ">" is quoted, and each further ">" is one level deeper. The
+passages of each level are normalised and hashed. A reply is joined to the
+message that has the quoted words and itself answers what is quoted one level
+deeper; that keeps conversations apart in which somebody just says "Yes." If
+there is none, it is joined to the first message with the quoted words.
 Following the links gives every conversation in order of reply, without quotes.
 """
 
@@ -27,6 +27,11 @@ def _hashed(text: Column) -> Column:
     return F.when(words != "", F.sha2(words, 256))
 
 
+def _both(words: str, before: str) -> Column:
+    """Hash of a message's words and those that it answers; null without words."""
+    return F.when(F.col(words).isNotNull(), F.sha2(F.concat_ws("|", words, before), 256))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """Each message with its own words and the message that it answers.
 
@@ -43,26 +48,33 @@ def reply_links(messages: DataFrame) -> DataFrame:
     rows = rows.groupBy("message_id").agg(
         F.min(F.struct("role", "text")).alias("row")
     ).select("message_id", "row.role", "row.text")
-    quoted = F.regexp_replace(F.regexp_replace("text", PLAIN, ""), LEVEL, "")
+    quoted = [F.col("text")]
+    for _ in range(2):
+        quoted.append(F.regexp_replace(F.regexp_replace(quoted[-1], PLAIN, ""), LEVEL, ""))
+    own, first, second = (_hashed(F.regexp_replace(level, QUOTED, "")) for level in quoted)
+    rows = rows.select(
+        "message_id",
+        "role",
+        F.btrim(F.regexp_replace("text", QUOTED, ""), F.lit(" \t\r\n")).alias("own_text"),
+        own.alias("words"),
+        first.alias("quotes_words"),
+        second.alias("quotes_before"),
+    )
     rows = settled(
-        rows.select(
-            "message_id",
-            "role",
-            F.btrim(F.regexp_replace("text", QUOTED, ""), F.lit(" \t\r\n")).alias("own_text"),
-            _hashed(F.col("text")).alias("whole"),
-            _hashed(quoted).alias("quotes_whole"),
-            _hashed(F.regexp_replace(quoted, QUOTED, "")).alias("quotes_words"),
-        ).withColumn("words", _hashed(F.col("own_text")))
+        rows.withColumns(
+            {"exchange": _both("words", "quotes_words"), "quotes_exchange": _both("quotes_words", "quotes_before")}
+        )
     )
 
     def first_with(key: str) -> DataFrame:
         """The first message of each hash; copies are combined before they are joined."""
-        return rows.where(F.col(key).isNotNull()).groupBy(key).agg(
-            F.min("message_id").alias(f"by_{key}")
-        ).withColumnRenamed(key, f"quotes_{key}")
+        found = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("message_id").alias(f"by_{key}"))
+        return found.withColumnRenamed(key, f"quotes_{key}")
 
-    linked = rows.join(first_with("whole"), "quotes_whole", "left").join(first_with("words"), "quotes_words", "left")
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_whole", "by_words")]
+    linked = rows.join(
+        first_with("exchange"), "quotes_exchange", "left"
+    ).join(first_with("words"), "quotes_words", "left")
+    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_exchange", "by_words")]
     return linked.select("message_id", "role", "own_text", F.coalesce(*earlier).alias("parent_id"))
 
 
@@ -81,13 +93,9 @@ def conversations(messages: DataFrame) -> DataFrame:
         further = paths.select(
             F.col("message_id").alias("next"), F.col("path").alias("more"), F.col("next").alias("after")
         )
-        paths = settled(
-            paths.join(further, "next", "left").select(
-                "message_id",
-                F.concat("path", F.coalesce("more", F.array().cast("array<long>"))).alias("path"),
-                F.col("after").alias("next"),
-            )
-        )
+        longer = paths.where("next is not null").join(further, "next")
+        longer = longer.select("message_id", F.concat("path", "more").alias("path"), F.col("after").alias("next"))
+        paths = settled(paths.where("next is null").union(longer))
     answered = links.where("parent_id is not null").select(F.col("parent_id").alias("message_id")).distinct()
     last = paths.join(answered, "message_id", "left_anti")
     steps = last.select(
