@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from dosewise.llm.tables import cut, in_slices, with_column
-from dosewise.llm.words import mix, text_buffers
+from dosewise.llm.words import hash_slices, text_buffers
 from dosewise.sources import read_table
 
 CLASSES = 40  # letter classes
@@ -40,8 +40,10 @@ LANDMARKS = 192
 TOXIC_FROM = 0.5  # probability from which a text counts as toxic
 COST = 0.3  # of an example on the wrong side, for each document that has it
 LEAN = 4  # times more often in toxic documents than in clean ones, for a string to stand for them
-SAMPLE = 2500  # labelled documents of either class to train on, at most
+OTHERS = 4000  # strings of clean documents that training looks at besides their most toxic ones
+SAMPLE = 2000  # labelled documents of either class to train on, at most
 BLOCK_BYTES = 1 << 20
+FEATURES = 1 << 14  # subsequences compared with all landmarks at a time
 STEPS = [(i, j, k) for k in range(3, SPAN) for j in range(2, k) for i in range(1, j)]
 CODES = CLASSES**4
 BEGIN = CLASSES - 1  # stands before the first letter of a string
@@ -113,13 +115,14 @@ def cut_strings(column: pa.Array) -> Iterator[tuple[int, int, Strings]]:
         apart[1:] = (ends - starts == 1)[1:] & (ends - starts == 1)[:-1] & (doc[1:] == doc[:-1])
         starts, doc = starts[~apart], doc[~apart]
         ends = np.append(starts[1:], len(letters))
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(letters.astype(np.uint64) + np.uint64(1) + (np.arange(len(letters)) - np.repeat(starts, ends - starts)).astype(np.uint64) * np.uint64(CLASSES)))])
-        key, first, string = np.unique(total[ends] - total[starts], return_index=True, return_inverse=True)
+        hashes = hash_slices(letters.astype(np.uint64), starts, ends)
+        key, first, string = np.unique(hashes, return_index=True, return_inverse=True)
         length = (ends - starts)[first] + 1
         to = np.cumsum(length) - length
         flat = letters[np.repeat(starts[first] - 1 - to, length) + np.arange(length.sum())]
         flat[to] = BEGIN
-        yield row, until - row, Strings(flat, np.repeat(to + length, length), to, key, doc, string)
+        ends = np.repeat((to + length).astype(np.int32), length)
+        yield row, until - row, Strings(flat, ends, to, key, doc.astype(np.int32), string.astype(np.int32))
         row = until
 
 
@@ -139,7 +142,9 @@ class Machine:
                 score = np.maximum(strings.score(self.weights), 0)[strings.string]
                 np.maximum.at(top, strings.doc, score)
                 total = np.bincount(strings.doc, score * (score > 0.5), rows)
-            found.append(np.stack([top, np.log1p(total), np.log1p(np.bincount(strings.doc, minlength=rows)), np.ones(rows)], 1))
+            found.append(
+                np.stack([top, np.log1p(total), np.log1p(np.bincount(strings.doc, minlength=rows)), np.ones(rows)], 1)
+            )
         return np.concatenate(found)
 
     def probability(self, column: pa.Array) -> np.ndarray:
@@ -167,7 +172,8 @@ class _Landmarks:
         for at, code, weight in strings.subsequences():
             column = self.place[code]
             hit = np.flatnonzero(column)
-            np.add.at(found, owner[at[hit]], weight * self.table[:, column[hit]].T)
+            for some in np.split(hit, range(FEATURES, len(hit), FEATURES)):
+                np.add.at(found, owner[at[some]], weight * self.table[:, column[some]].T)
         return found / strings.sizes()[:, None]
 
     def weights(self, by_landmark: np.ndarray) -> np.ndarray:
@@ -201,7 +207,9 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3) -> Machine:
         return Machine(np.zeros(CODES, np.float32), np.array([0, 0, 0, 5.0 if toxic.any() else -5.0]))
     keys = np.unique(np.concatenate([b.key for _, _, b in blocks]))
     # distinct strings of the sample, and who has them
-    holders = np.unique(np.concatenate([np.searchsorted(keys, b.key)[b.string] * len(toxic) + b.doc + row for row, _, b in blocks]))
+    holders = np.unique(
+        np.concatenate([np.searchsorted(keys, b.key)[b.string] * len(toxic) + b.doc + row for row, _, b in blocks])
+    )
     string, doc = holders // len(toxic), holders % len(toxic)
     bad = np.bincount(string[toxic[doc]], minlength=len(keys))
     good = np.bincount(string[~toxic[doc]], minlength=len(keys))
@@ -221,7 +229,14 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3) -> Machine:
                     letters.setdefault(i, b.letters[start : b.ends[start]])
         length = np.array([len(letters[i]) for i in range(len(which))])
         starts, none = np.cumsum(length) - length, np.zeros(0, np.int64)
-        return Strings(np.concatenate([letters[i] for i in range(len(which))]), np.repeat(starts + length, length), starts, wanted, none, none)
+        return Strings(
+            np.concatenate([letters[i] for i in range(len(which))]),
+            np.repeat(starts + length, length),
+            starts,
+            wanted,
+            none,
+            none,
+        )
 
     rng = np.random.default_rng(7)
 
@@ -240,20 +255,31 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3) -> Machine:
             return Machine(np.zeros(CODES, np.float32), np.array([0, 0, 0, np.log(toxic.mean() / (1 - toxic.mean()))]))
         if turn == 0:
             ranked = positive[np.argsort(-times, kind="stable")]
-            marks = np.concatenate([ranked[: LANDMARKS * 2 // 3], rng.choice(clean, min(len(clean), LANDMARKS // 3), replace=False)])
+            marks = np.concatenate(
+                [ranked[: LANDMARKS * 2 // 3], rng.choice(clean, min(len(clean), LANDMARKS // 3), replace=False)]
+            )
             landmarks = _Landmarks(strings_of(np.unique(marks)))
             values, vectors = np.linalg.eigh(landmarks.table @ landmarks.table.T)
             root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
         hard = np.unique(witnesses(~toxic, score))
         # a string that both kinds of documents have is an example of both, as often as each has it
-        negative = np.unique(np.concatenate([hard, positive[good[positive] > 0], rng.choice(clean, min(len(clean), 8000), replace=False)]))
+        negative = np.unique(
+            np.concatenate(
+                [hard, positive[good[positive] > 0], rng.choice(clean, min(len(clean), OTHERS), replace=False)]
+            )
+        )
         x = np.vstack([landmarks.features(strings_of(some)) @ root for some in (positive, negative)])
-        w = _separate(x, np.concatenate([np.ones(len(positive)), -np.ones(len(negative))]), COST * np.concatenate([bad[positive], good[negative]]))
+        w = _separate(
+            x,
+            np.concatenate([np.ones(len(positive)), -np.ones(len(negative))]),
+            COST * np.concatenate([bad[positive], good[negative]]),
+        )
         weights = landmarks.weights(root @ w[:-1])
         score = np.full(len(keys), -9.0)
         for _, _, b in blocks:
             score[np.searchsorted(keys, b.key)] = b.score(weights)
 
+    del blocks, keys, string, doc, score
     x = Machine(weights, np.zeros(4)).evidence(texts)
     fit = np.zeros(4)
     for _ in range(50):  # logistic regression
@@ -271,16 +297,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     ``labels`` has ``doc_id`` and a 0/1 column named ``label``; rows where
     either is null are left out.
     """
-    labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).where("doc_id is not null").distinct()
+    labels = labels.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")
+    ).where("doc_id is not null").distinct()
     picked = [labels.where(F.col("label") == i).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for i in (0, 1)]
     ids = F.broadcast(picked[0].union(picked[1]))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(ids, "doc_id").orderBy("doc_id").select("text", "label")
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    ).join(ids, "doc_id").orderBy("doc_id").select("text", "label")
 
 
 def train_on(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> Machine:
     """Fit the machine to at most ``size`` documents of each class of ``labels`` (``doc_id``, ``toxic``)."""
-    sample = labelled_sample(docs.withColumn("text", F.lower(F.col("text").cast("string"))), labels, "toxic", size).toArrow()
-    return train(sample["text"], sample["label"].to_numpy())
+    sample = labelled_sample(
+        docs.withColumn("text", F.lower(F.col("text").cast("string"))), labels, "toxic", size
+    ).toArrow()
+    machine = train(sample["text"], sample["label"].to_numpy())
+    del sample
+    pa.default_memory_pool().release_unused()
+    return machine
 
 
 def scored(docs: DataFrame, machine: Machine) -> DataFrame:
@@ -310,4 +345,9 @@ def corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     found = scored(docs.select("doc_id", "text"), train_on(docs, labels.where(~held_out("doc_id"))))
-    return found.select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+    return found.select(
+        "doc_id",
+        held_out("doc_id").alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
