@@ -1,11 +1,10 @@
 """Find benchmark items that leaked into documents, also when the copy was edited.
 
-Each item is cut into seeds of three words. One scan finds every seed in every
-document and so also counts how many documents have it. Each item then keeps its
-rarest seeds (relative to its own others, so an item that leaked very often
-keeps them too), and the documents that have one are aligned with the item
-around the seed: the Smith-Waterman score of the word sequences, as a share of
-the score of a full copy. Case and ASCII punctuation do not matter.
+Each item is cut into seeds of three words. Wherever a document has a seed, frequent
+or rare, the passage around it is compared with the item: the Smith-Waterman score of
+the word sequences, as a share of the score of a full copy. Passages that have too few
+of the item's words to reach the least similarity in any order are not aligned. Case
+and ASCII punctuation do not matter.
 
 The items are searched in blocks of bounded size, each sent to all tasks.
 """
@@ -19,19 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm.tables import broadcast_if_small, cut, in_slices, settled, texts_of
-from dosewise.llm.words import word_blocks
+from dosewise.llm.tables import cut, in_slices, texts_of
+from dosewise.llm.words import Block, word_blocks
 from dosewise.sources import read_table
 
 SEED_WORDS = 3
-RAREST = 0.5  # share of an item's seeds that are looked up
 LEAST_SIMILARITY = 0.5
 BLOCK_BYTES = 16 << 20  # item texts searched at a time
+PASSAGE_WORDS = 1 << 20  # words of passages compared at a time
 MATCH, OTHER, GAP = 2, -1, -1  # alignment scores of an equal word, another word, a missing word
 
 
 class _Items:
-    """Word hashes of some items and where their seeds are."""
+    """Word hashes of some items, how often each has a word, and where their seeds are."""
 
     def __init__(self, texts: pa.Array):
         words, seeds, owners, places = [], [], [], []
@@ -44,27 +43,46 @@ class _Items:
         seed, owner, at = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (seeds, owners, places))
         order = np.argsort(seed, kind="stable")
         self.words = words
-        self.seed, self.owner, self.at = seed[order].astype(np.uint64), owner[order], at[order]
-        self.known = np.unique(self.seed)
-
-
-def _seeds(items):
-    """Each seed that a document has, with its positions."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = items.value.known
-        for batch in in_slices(batches):
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for block in word_blocks(batch.column(1), lower=False, punctuation=False):
-                window, doc, at = block.windows(SEED_WORDS)
-                place = np.minimum(np.searchsorted(known, window), len(known) - 1)
-                hit = known[place] == window
-                yield pa.record_batch(
-                    [pa.array(place[hit]), pa.array(ids[block.first + doc[hit]]), pa.array(at[hit])],
-                    names=["seed", "doc_id", "at"],
-                )
-
-    return run
+        self.owner, self.at = owner[order], at[order]
+        self.starts, self.ends = cut(seed[order])
+        self.known = seed[order][self.starts].astype(np.uint64)
+        self.length = np.array([len(w) for w in words], np.int64)
+        self.slack = self.length // 2 + 2  # words of a passage before and after the places where a copy can begin
+        self.width = 2 * self.length + 2 * self.slack
+        every = np.concatenate([np.zeros(0, np.uint64), *words])
+        self.vocabulary, word = np.unique(every, return_inverse=True)
+        item = np.repeat(np.arange(len(words)), self.length)
+        self.has, self.times = np.unique(item * len(self.vocabulary) + word, return_counts=True)
+
+    def passages(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Passages that share a seed with an item, some at a time: item, document (in the block), first word.
+
+        Passages begin in steps of the item's length, so that seeds of one copy share them.
+        """
+        window, doc, at = block.windows(SEED_WORDS)
+        seed = np.minimum(np.searchsorted(self.known, window), len(self.known) - 1)
+        hit = self.known[seed] == window
+        seed, doc, at = seed[hit], doc[hit], at[hit]
+        size = np.concatenate([[0], np.cumsum(self.width[self.owner])])
+        size = size[self.ends[seed]] - size[self.starts[seed]]
+        for a, b in zip(*cut(np.cumsum(size) // PASSAGE_WORDS)):
+            first, count = self.starts[seed[a:b]], (self.ends - self.starts)[seed[a:b]]
+            place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            item = self.owner[place]
+            step = (np.repeat(at[a:b], count) - self.at[place]) // self.length[item]
+            item, of, step = np.unique(np.stack([item, np.repeat(doc[a:b], count), step]), axis=1)
+            yield item, of, step * self.length[item] - self.slack[item]
+
+    def words_shared(self, item: np.ndarray, words: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """How many words each item has in common with its passage, in any order; ``row`` is the passage of a word."""
+        size = len(self.vocabulary)
+        word = np.minimum(np.searchsorted(self.vocabulary, words), size - 1)
+        known = self.vocabulary[word] == words
+        key, times = np.unique(row[known] * size + word[known], return_counts=True)
+        row, wanted = key // size, item[key // size] * size + key % size
+        place = np.minimum(np.searchsorted(self.has, wanted), len(self.has) - 1)
+        both = np.where(self.has[place] == wanted, np.minimum(times, self.times[place]), 0)
+        return np.bincount(row, both, len(item))
 
 
 def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,43 +104,45 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _aligned(items, least: float):
-    """Score the passages around the seeds of each document."""
+    """The best alignment of each document with each item that it shares a seed with, if it is good enough."""
+
+    def best_in(block: Block) -> dict[tuple[int, int], tuple[float, int]]:
+        known, best = items.value, {}
+        for item, doc, start in known.passages(block):
+            width = known.width[item]
+            row = np.repeat(np.arange(len(item)), width)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(width) - width - start, width)
+            at += block.offsets[doc][row]
+            inside = (at >= block.offsets[doc][row]) & (at < block.offsets[doc + 1][row])
+            words = np.zeros(len(row), np.uint64)
+            words[inside] = block.hashes[at[inside]]
+            enough = known.words_shared(item, words[inside], row[inside]) >= least * known.length[item]
+            words, item, doc, start = words[enough[row]], item[enough], doc[enough], start[enough]
+            upto = 0
+            for a, b in zip(*cut(item)):
+                own = known.words[item[a]]
+                passages = words[upto : upto + (b - a) * known.width[item[a]]].reshape(b - a, -1)
+                upto += passages.size
+                score, end = align(own, passages)
+                for i in np.flatnonzero(score >= least * MATCH * len(own)):
+                    found = score[i] / (MATCH * len(own)), -(start[a + i] + end[i])
+                    pair = doc[a + i], item[a]
+                    best[pair] = max(found, best.get(pair, found))
+        return best
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = items.value.words
         for batch in in_slices(batches):
-            ids, near = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
-            found = []
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in word_blocks(batch.column(1), lower=False, punctuation=False):
-                for i in range(len(block)):
-                    words = block.hashes[block.offsets[i] : block.offsets[i + 1]]
-                    where = near[block.first + i].values
-                    owner, step = (where.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                    order = np.argsort(owner, kind="stable")
-                    for a, b in zip(*cut(owner[order])):
-                        item = known[owner[order[a]]]
-                        n, slack = len(item), len(item) // 2 + 2
-                        passages = np.zeros((b - a, 2 * n + 2 * slack), np.uint64)
-                        starts = step[order[a:b]] * n - slack
-                        for row, start in zip(passages, starts):
-                            some = words[max(0, start) : max(0, start + len(row))]
-                            row[max(0, -start) : max(0, -start) + len(some)] = some
-                        score, end = align(item, passages)
-                        top = int(score.argmax())
-                        if score[top] >= least * MATCH * n:
-                            found.append(
-                                (
-                                    ids[block.first + i],
-                                    owner[order[a]],
-                                    score[top] / (MATCH * n),
-                                    starts[top] + end[top],
-                                )
-                            )
-            columns = list(zip(*found)) or [[]] * 4
-            yield pa.record_batch(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
-                names=["doc_id", "item", "similarity", "ends_at"],
-            )
+                found = [
+                    (ids[block.first + doc], item, similarity, -end)
+                    for (doc, item), (similarity, end) in best_in(block).items()
+                ]
+                columns = list(zip(*found)) or [[]] * 4
+                yield pa.record_batch(
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
+                    names=["doc_id", "item", "similarity", "ends_at"],
+                )
 
     return run
 
@@ -133,7 +153,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIM
     ``docs`` has ``doc_id`` (unique) and ``text``, ``benchmark`` has ``item_id``
     and ``text``; further columns are ignored, rows without an id are left out.
     ``similarity`` is the alignment score as a share of a full copy's, ``least``
-    or more; ``ends_at`` is the word after the best alignment. Items of fewer
+    or more; ``ends_at`` is the word after the best alignment, the first of equal ones. Items of fewer
     than three words cannot be told from chance and are not searched. Items that
     are repeated under several ids are all reported.
     """
@@ -167,36 +187,7 @@ def _leaked(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least: f
             "doc_id", "item_id", F.lit(0.0).alias("similarity"), F.lit(0).cast("long").alias("ends_at")
         )
     items = spark.sparkContext.broadcast(block)
-
-    held = settled(docs.mapInArrow(_seeds(items), "seed long, doc_id long, at long"))
-    spread = held.groupBy("seed", "doc_id").agg(F.lit(1).alias("one")).groupBy("seed").count().toPandas()
-    count = np.zeros(len(block.known), np.int64)
-    count[spread["seed"]] = spread["count"]
-    seed = np.searchsorted(block.known, block.seed)
-    order = np.lexsort((count[seed], block.owner))
-    starts, ends = cut(block.owner[order])
-    limit = np.zeros(len(block.words), np.int64)
-    limit[block.owner[order[starts]]] = count[seed[order[starts + ((ends - starts - 1) * RAREST).astype(np.int64)]]]
-    rare = count[seed] <= limit[block.owner]
-    length = np.array([len(w) for w in block.words])
-    rare_seeds = spark.createDataFrame(
-        pa.table(
-            {
-                "seed": seed[rare],
-                "item": block.owner[rare],
-                "offset": block.at[rare],
-                "length": length[block.owner[rare]],
-            }
-        )
-    )
-
-    # a passage begins in steps of the item's length; each is aligned once
-    near = held.join(F.broadcast(rare_seeds), "seed").select(
-        "doc_id", "item", F.floor((F.col("at") - F.col("offset")) / F.col("length")).alias("step")
-    ).distinct()
-    near = settled(near.groupBy("doc_id").agg(F.collect_list(F.struct("item", "step")).alias("near")))
-    texts = docs.join(broadcast_if_small(near, 40 + 16 * F.size("near")), "doc_id").select("doc_id", "text", "near")
-    found = texts.mapInArrow(_aligned(items, least), "doc_id long, item long, similarity double, ends_at long")
+    found = docs.mapInArrow(_aligned(items, least), "doc_id long, item long, similarity double, ends_at long")
     return found.join(F.broadcast(names), "item").select("doc_id", "item_id", "similarity", "ends_at")
 
 

@@ -165,6 +165,21 @@ def test_edited_copies_of_items_are_found(spark, odd):
     assert found[1, 7] == 1.0 and 0.5 <= found[50, 7] < 1.0
 
 
+def test_copies_are_found_by_whatever_seeds_the_edits_leave(spark):
+    # made-up items; every fifth word of the copies is changed, and other documents have the items whole
+    rng = np.random.default_rng(3)
+    items = [[f"w{x}" for x in rng.integers(0, 5000, 40)] for _ in range(30)]
+    edited = [[f"new{i}" if i % 5 == 4 else w for i, w in enumerate(words)] for words in items]
+    docs = [(i, " ".join(["before", *words, "after"])) for i, words in enumerate(edited)]
+    docs += [(100 + i, " ".join(words)) for i, words in enumerate(items)]
+    found = decontaminate.leaked_items(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i + k, i) for i in range(30) for k in (0, 100)}
+    assert all(r.similarity >= 0.7 for r in found)
+
+
 def test_alignment_scores_match_plain_smith_waterman():
     rng = np.random.default_rng(5)
     for _ in range(20):
