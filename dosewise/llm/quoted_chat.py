@@ -5,13 +5,15 @@ that starts with ">" is quoted, and each further ">" is one level deeper. The
 passages of each level are normalised and hashed. A reply is joined to the
 message that has the quoted words and itself answers what is quoted one level
 deeper; that keeps conversations apart in which somebody just says "Yes." If
-there is none, it is joined to the first message with the quoted words.
+there is none, it is joined to a message with the quoted words. Of several such
+messages the nearest earlier one counts, so that conversations which repeat each
+other's turns stay apart.
 Following the links gives every conversation in order of reply, without quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.llm.tables import settled
@@ -32,6 +34,36 @@ def _both(words: str, before: str) -> Column:
     return F.when(F.col(words).isNotNull(), F.sha2(F.concat_ws("|", words, before), 256))
 
 
+def _parents(hashed: DataFrame) -> DataFrame:
+    """The message that each reply answers: ``message_id``, ``parent_id``; others are left out.
+
+    Messages are cut into ranges of ids. The nearest earlier message with a hash is
+    in the same range or the last one of the ranges before, so that a hash which
+    very many messages have is never looked at as a whole.
+    """
+    message, none = F.col("message_id"), F.lit(None)
+    ranges = settled(hashed.repartitionByRange("message_id").withColumn("range", F.spark_partition_id()))
+    hashes = [
+        F.struct(F.col(name).alias("hash"), has.cast("long").alias("has"), choice.cast("int").alias("choice"))
+        for name, has, choice in (
+            ("exchange", message, none),
+            ("words", message, none),
+            ("quotes_exchange", none, F.lit(0)),
+            ("quotes_words", none, F.lit(1)),
+        )
+    ]
+    hashes = ranges.select("message_id", "range", F.inline(F.array(*hashes))).where("hash is not null")
+    earlier = Window.partitionBy("hash", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    last = hashes.groupBy("hash", "range").agg(F.max("has").alias("last"))
+    last = last.select("hash", "range", F.max("last").over(before).alias("before"))
+    found = hashes.withColumn("near", F.max("has").over(earlier)).where("choice is not null")
+    found = found.join(last, ["hash", "range"]).withColumn("parent_id", F.coalesce("near", "before"))
+    return found.where("parent_id is not null").groupBy("message_id").agg(
+        F.min(F.struct("choice", "parent_id"))["parent_id"].alias("parent_id")
+    )
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """Each message with its own words and the message that it answers.
 
@@ -39,8 +71,8 @@ def reply_links(messages: DataFrame) -> DataFrame:
     ignored. Rows without an id are left out; of rows with one id, the one with
     the least role and text counts. Returns ``message_id``, ``role``, ``own_text``
     (without quotes, trimmed) and ``parent_id`` (null if nothing is quoted or no
-    message matches). Equal messages are taken for the one with the smallest id;
-    a message only answers one with a smaller id.
+    message matches). A message only answers one with a smaller id; of equal
+    messages that is the one with the largest.
     """
     rows = messages.select(
         F.col("message_id").cast("long").alias("message_id"), "role", F.coalesce("text", F.lit("")).alias("text")
@@ -66,16 +98,8 @@ def reply_links(messages: DataFrame) -> DataFrame:
         )
     )
 
-    def first_with(key: str) -> DataFrame:
-        """The first message of each hash; copies are combined before they are joined."""
-        found = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("message_id").alias(f"by_{key}"))
-        return found.withColumnRenamed(key, f"quotes_{key}")
-
-    linked = rows.join(
-        first_with("exchange"), "quotes_exchange", "left"
-    ).join(first_with("words"), "quotes_words", "left")
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_exchange", "by_words")]
-    return linked.select("message_id", "role", "own_text", F.coalesce(*earlier).alias("parent_id"))
+    parents = _parents(rows.select("message_id", "words", "exchange", "quotes_words", "quotes_exchange"))
+    return rows.select("message_id", "role", "own_text").join(parents, "message_id", "left")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
