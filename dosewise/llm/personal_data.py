@@ -1,8 +1,8 @@
 """Find personal data, and the terms that would still reveal it, with built-in Spark functions only.
 
 E-mail addresses, IP addresses, card and phone numbers are matched by pattern.
-Each such value is a protected entity. Words that stand beside an entity can
-identify it even after it is masked (a name next to a phone number). How much a
+Each such value is a protected entity. Words in the same documents as an entity can
+identify it even after it is masked (the name of a phone number's owner). How much a
 term reveals is estimated from the whole corpus: the pointwise mutual
 information of term and entity, as a share of the entity's own information
 content. It is 1 for a term that occurs with the entity only, and falls as the
@@ -22,8 +22,7 @@ from dosewise.sources import read_table
 KINDS = ["email", "ip", "card", "phone"]
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
-LEAST_TOGETHER = 3  # documents that must have a term beside an entity before it counts
-BESIDE = 60  # characters on each side of an entity
+LEAST_TOGETHER = 3  # documents that must have both a term and an entity before it counts
 
 # A match can only begin where a run of its characters does, or right after the match before (\G);
 # saying so keeps long runs linear. Possessive repeats never need to give characters back here.
@@ -68,49 +67,64 @@ def personal_spans(text: Column) -> Column:
     )
 
 
+def _terms(text: Column | str) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
 def revealing_terms(found: DataFrame, least: float = GENERALISE_FROM) -> DataFrame:
     """Terms that reveal an entity, with the documents that have them.
 
     ``found`` has ``doc_id``, ``text`` and ``spans`` of every document of the
     corpus. Returns ``doc_id``, ``term`` (lower case) and ``disclosure``, the
-    highest share over all entities, at least ``least``.
+    highest share over all entities, at least ``least``. A term counts wherever
+    it is in a document that has the entity, but not as a part of the entity.
     """
     documents = found.count()
-    entities = found.where(F.size("spans") > 0).select("doc_id", "text", F.explode("spans").alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    left = F.substring(F.col("text"), F.greatest(start - BESIDE, F.lit(0)) + 1, F.least(start, F.lit(BESIDE)))
-    # a word that is cut off at the edge is not a term
-    left = F.when(start > BESIDE, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
-    right = F.regexp_replace(F.substring(F.col("text"), end + 1, F.lit(BESIDE)), r"\p{L}+$", "")
-    entities = settled(
-        entities.select(
-            "doc_id",
-            F.substring(F.col("text"), start + 1, end - start).alias("entity"),
-            F.array_distinct(
-                F.regexp_extract_all(F.lower(F.concat(left, F.lit(" "), right)), F.lit(WORD), F.lit(0))
-            ).alias("terms"),
-        )
+    value = F.transform("spans", lambda x: F.substring(F.col("text"), x["start"] + 1, x["end"] - x["start"]))
+    values = found.where(F.size("spans") > 0).select("doc_id", "spans", F.array_distinct(value).alias("values"))
+    values = settled(values)
+    held = values.select("doc_id", F.explode("values").alias("entity"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity")).where(
+        (F.col("with_entity") >= LEAST_TOGETHER) & (F.col("with_entity") < documents)
     )
-    alone = entities.groupBy("entity").agg(
-        F.count_distinct("doc_id").alias("with_entity")
-    ).where(F.col("with_entity") >= LEAST_TOGETHER)
-    pairs = entities.select("doc_id", "entity", F.explode("terms").alias("term")).distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("together")).where(
-        F.col("together") >= LEAST_TOGETHER
+    # a term in more documents than this cannot reach the least share, even if all with the entity have it
+    most = documents * F.pow(F.col("with_entity") / documents, F.lit(least)) + 0.001
+    entities = settled(entities.withColumn("most", most))
+    widest = entities.agg(F.max("most")).first()[0] or 0.0
+
+    words = found.select("doc_id", F.explode(_terms("text")).alias("term"))
+    spread = settled(
+        words.groupBy("term").agg(F.count("*").alias("with_term")).where(
+            F.col("with_term").between(LEAST_TOGETHER, widest)
+        )
     )
-    together = settled(together.join(alone, "entity"))
 
-    terms = broadcast_if_small(settled(together.select("term").distinct()), 40)
-    words = found.select("doc_id", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    held = settled(words.join(terms, "term", "left_semi").distinct())
-    spread = held.groupBy("term").agg(F.count("*").alias("with_term"))
+    near = held.join(broadcast_if_small(entities, 64), "entity").groupBy("doc_id").agg(
+        F.collect_list(F.struct("entity", "with_entity", "most")).alias("entities")
+    )
+    near = settled(near.join(values, "doc_id"))
+    near = broadcast_if_small(near, 64 + 64 * (F.size("entities") + F.size("values") + F.size("spans")))
+    texts = found.select("doc_id", "text").join(near, "doc_id")
+    inside = texts.select("doc_id", "entities", F.explode("values").alias("value"))
+    inside = inside.select("doc_id", "entities", "value", F.explode(_terms("value")).alias("term"))
+    # without a kind, "[]" stands for each value
+    blank = F.transform("spans", lambda x: x.withField("kind", F.lit("")))
+    outside = masked(texts.withColumn("spans", blank)).select(
+        "doc_id", "entities", F.lit("").alias("value"), F.explode(_terms("text")).alias("term")
+    )
+    pairs = outside.union(inside).join(broadcast_if_small(spread, 48), "term")
+    pairs = pairs.select("doc_id", "value", "term", "with_term", F.inline("entities")).where(
+        (F.col("with_term") <= F.col("most")) & (F.col("value") != F.col("entity"))
+    )
+    together = pairs.select("doc_id", "entity", "with_entity", "term", "with_term").distinct().groupBy(
+        "entity", "with_entity", "term", "with_term"
+    ).agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_TOGETHER)
     share = F.log(
         F.col("together") * documents / (F.col("with_entity") * F.col("with_term"))
     ) / F.log(documents / F.col("with_entity"))
-    known = together.join(spread, "term").where(
-        F.col("with_entity") < documents
-    ).groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= least)
-    return held.join(broadcast_if_small(settled(known), 48), "term").select("doc_id", "term", "disclosure")
+    known = together.groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= least)
+    return words.join(broadcast_if_small(settled(known), 48), "term").select("doc_id", "term", "disclosure")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
