@@ -40,8 +40,8 @@ LANDMARKS = 192
 TOXIC_FROM = 0.5  # probability from which a text counts as toxic
 COST = 0.3  # of an example on the wrong side, for each document that has it
 LEAN = 4  # times more often in toxic documents than in clean ones, for a string to stand for them
-OTHERS = 4000  # strings of clean documents that training looks at besides their most toxic ones
-SAMPLE = 2000  # labelled documents of either class to train on, at most
+OTHERS = 8000  # strings of clean documents that training looks at besides their most toxic ones
+SAMPLE = 2500  # labelled documents of either class to train on, at most
 BLOCK_BYTES = 1 << 20
 FEATURES = 1 << 14  # subsequences compared with all landmarks at a time
 STEPS = [(i, j, k) for k in range(3, SPAN) for j in range(2, k) for i in range(1, j)]

@@ -245,6 +245,12 @@ def test_insults_with_gaps_and_inserted_characters_score_high(spark):
     assert score[:3].min() > 0.8 and score[3] > 0.4 and score[4:].max() < 0.3
 
 
+def test_machine_learns_from_2500_documents_of_each_class(spark, monkeypatch):
+    docs = spark.range(5400).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: np.bincount(labels).tolist())
+    assert toxicity.train_on(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))) == [2500, 2500]
+
+
 def test_scores_of_odd_texts_are_defined(spark, odd):
     machine = toxicity.train(pa.array(["bad thing", "good day"]), np.array([1, 0]))
     scores = [r.toxicity for r in toxicity.scored(odd, machine).collect()]
