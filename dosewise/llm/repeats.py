@@ -37,22 +37,25 @@ PACKED = pa.schema(
         ("hash", pa.binary()),
         ("doc", pa.binary()),
         ("at", pa.binary()),
+        ("windows", pa.binary()),
         ("ref", pa.binary()),
         ("ref_at", pa.binary()),
     ]
 )
-PACKED_DDL = "part long, hash binary, doc binary, at binary, ref binary, ref_at binary"
+PACKED_DDL = "part long, hash binary, doc binary, at binary, windows binary, ref binary, ref_at binary"
+FOUND = pa.schema([(name, pa.int64()) for name in ("doc_id", "at", "windows", "ref", "ref_at")])
+FOUND_DDL = "doc_id long, at long, windows long, ref long, ref_at long"
 FACTORS_DDL = "doc_id long, starts array<int>, ends array<int>, refs array<long>"
 
 
-def _rows(part: np.ndarray, hashes, doc, at, ref=None, ref_at=None) -> pa.RecordBatch | None:
+def _rows(part: np.ndarray, hashes, doc, at, windows=None, ref=None, ref_at=None) -> pa.RecordBatch | None:
     """One packed row for each part."""
     if not len(part):
         return None
     order = np.argsort(part, kind="stable")
     starts, ends = cut(part[order])
     columns = [part[order][starts]]
-    for values in (hashes, doc, at, ref, ref_at):
+    for values in (hashes, doc, at, windows, ref, ref_at):
         if values is None:
             columns.append([None] * len(starts))
         else:
@@ -82,14 +85,27 @@ def _earliest(hashes: np.ndarray, doc: np.ndarray, at: np.ndarray):
     return keep, some[repeat], head[repeat]
 
 
+def _joined(doc, at, windows, ref, ref_at):
+    """Join neighbouring windows whose references are neighbours too; rows come in order of document and position."""
+    if not len(doc):
+        return doc, at, windows, ref, ref_at
+    goes_on = (doc[1:] == doc[:-1]) & (ref[1:] == ref[:-1])
+    goes_on &= (at[1:] == at[:-1] + windows[:-1]) & (ref_at[1:] == ref_at[:-1] + windows[:-1])
+    first = np.concatenate([[0], np.flatnonzero(~goes_on) + 1])
+    return doc[first], at[first], np.add.reduceat(windows, first, dtype=windows.dtype), ref[first], ref_at[first]
+
+
 def _index(parts: int, size: int):
     def send(held) -> Iterator[pa.RecordBatch]:
         hashes, doc, at = (np.concatenate(x) for x in zip(*held))
         keep, repeat, head = _earliest(hashes, doc, at)
         part = (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         yield _rows(part[keep], hashes[keep], doc[keep], at[keep])
-        # repeats found here need no index; they travel beside it, under negative parts
-        yield _rows(-1 - doc[repeat] % parts, None, doc[repeat], at[repeat], doc[head], at[head])
+        # repeats found here need no index; they travel beside it in one row, under a negative part
+        order = np.lexsort((at[repeat], doc[repeat]))
+        repeat, head = repeat[order], head[order]
+        found = _joined(doc[repeat], at[repeat], np.ones(len(repeat), np.int32), doc[head], at[head])
+        yield _rows(np.full(len(found[0]), -1 - int(doc[0]) % parts), None, *found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -108,36 +124,45 @@ def _index(parts: int, size: int):
     return run
 
 
-def _look_up(parts: int):
-    def run(key: tuple, index: pa.Table) -> pa.Table:
-        doc, at = unpack(index["doc"], np.int64), unpack(index["at"], np.int32)
-        if key[0].as_py() < 0:
-            ref, ref_at = unpack(index["ref"], np.int64), unpack(index["ref_at"], np.int32)
-        else:
-            _, repeat, head = _earliest(unpack(index["hash"], np.uint64), doc, at)
-            doc, at, ref, ref_at = doc[repeat], at[repeat], doc[head], at[head]
-        rows = _rows(doc % parts, None, doc, at, ref, ref_at)
-        return pa.Table.from_batches([rows] if rows else [], PACKED)
-
-    return run
+def _look_up(key: tuple, index: pa.Table) -> pa.Table:
+    """The windows of one part that an earlier document has, each with its reference."""
+    doc, at = unpack(index["doc"], np.int64), unpack(index["at"], np.int32)
+    if key[0].as_py() < 0:
+        windows = unpack(index["windows"], np.int32)
+        ref, ref_at = unpack(index["ref"], np.int64), unpack(index["ref_at"], np.int32)
+    else:
+        _, repeat, head = _earliest(unpack(index["hash"], np.uint64), doc, at)
+        doc, at, ref, ref_at = doc[repeat], at[repeat], doc[head], at[head]
+        windows = np.ones(len(doc), np.int32)
+    return pa.table([pa.array(x.astype(np.int64)) for x in (doc, at, windows, ref, ref_at)], schema=FOUND)
 
 
 def _parse(size: int):
-    def run(found: pa.Table) -> pa.Table:
-        doc, at = unpack(found["doc"], np.int64), unpack(found["at"], np.int32)
-        order = np.lexsort((at, doc))
-        doc, at = doc[order], at[order]
-        ref, ref_at = unpack(found["ref"], np.int64)[order], unpack(found["ref_at"], np.int32)[order]
-        goes_on = (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + 1) & (ref[1:] == ref[:-1]) & (
-            ref_at[1:] == ref_at[:-1] + 1
-        )
-        first = np.concatenate([[0], np.flatnonzero(~goes_on) + 1])
-        last = np.append(first[1:], len(doc)) - 1
-        docs, starts, ends = doc[first], at[first], at[last] + size
-        where, _ = cut(docs)
-        offsets = np.append(where, len(docs)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (starts, ends.astype(np.int32), ref[first])]
-        return pa.table([pa.array(docs[where]), *lists], names=["doc_id", "starts", "ends", "refs"])
+    """Factors of each document, from its windows in order of document and position."""
+
+    def factors(rows: pa.Table) -> pa.RecordBatch:
+        doc, at, windows, ref, _ = _joined(*(column.to_numpy() for column in rows.columns))
+        where, _ = cut(doc)
+        offsets = np.append(where, len(doc)).astype(np.int32)
+        ends = (at + windows + size - 1).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (at.astype(np.int32), ends, ref)]
+        return pa.record_batch([pa.array(doc[where]), *lists], names=["doc_id", "starts", "ends", "refs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []  # a document's windows can go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc = batch.column(0).to_numpy()
+            last = int(np.searchsorted(doc, doc[-1]))
+            if held and (last or held[0].column(0)[0].as_py() != doc[0]):
+                yield factors(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            elif last:
+                yield factors(pa.Table.from_batches([batch.slice(0, last)]))
+            held.append(batch.slice(last))
+        if held:
+            yield factors(pa.Table.from_batches(held))
 
     return run
 
@@ -155,8 +180,9 @@ def repeated_factors(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     parts = parts_of(docs.sparkSession)
     rows = texts_of(docs)
     index = rows.mapInArrow(_index(parts, size), PACKED_DDL)
-    found = index.groupBy("part").applyInArrow(_look_up(parts), PACKED_DDL)
-    return found.groupBy("part").applyInArrow(_parse(size), FACTORS_DDL)
+    found = index.groupBy("part").applyInArrow(_look_up, FOUND_DDL)
+    found = found.repartition("doc_id").sortWithinPartitions("doc_id", "at")
+    return found.mapInArrow(_parse(size), FACTORS_DDL)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,7 +124,7 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     )
     met = postings.join(F.broadcast(query), "trigram").groupBy(
         "doc_id", "rule", "clause", "alternative", "trigrams", "clauses"
-    ).count().where("count = trigrams")
+    ).count().where("count >= trigrams")  # more for repeated rows
     met = met.groupBy("doc_id", "rule", "clauses").agg(F.count_distinct("clause").alias("met")).where("met = clauses")
     return met.groupBy("doc_id").agg(F.collect_set("rule").alias("rules"))
 
@@ -140,7 +140,7 @@ def _search(rule: Rule, place: int, text: Column) -> Column:
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
     """``docs`` with ``spans``, the secrets in every ``text`` in order of position (none in a null text).
 
-    ``docs`` has ``doc_id`` (unique) and ``text``; a text without an id is
+    ``docs`` has ``doc_id`` and ``text``; a text without an id is
     searched for everything. Spans of different rules may overlap. Columns
     ``spans`` and ``rules`` of ``docs`` are replaced and dropped.
     """

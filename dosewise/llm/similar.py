@@ -86,7 +86,7 @@ def _send(parts: int, words: int):
         many = ends - starts > 1
         shared = np.repeat(many, ends - starts)
         local = np.bincount(row[order[shared]], minlength=len(ids))
-        yield _rows(-1 - ids % parts, None, ids, local, sizes, set_a, set_b)
+        yield _rows(np.full(len(ids), -1 - int(ids[0]) % parts), None, ids, local, sizes, set_a, set_b)
         once = np.sort(order[~shared])
         first = order[starts[many]]
         token, doc = token[np.concatenate([once, first])], np.concatenate([ids[row[once]], np.full(len(first), NOBODY)])
@@ -131,47 +131,26 @@ def _rows(part: np.ndarray, *columns) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=PACKED)
 
 
-def _count(parts: int):
-    """Per document the tokens that another document shares; per token the documents that have it, if many."""
+def _count(key: tuple, rows: pa.Table) -> pa.Table:
+    """Rows to add up: per document the tokens that others share, or its profile; per frequent token its documents."""
 
-    def run(key: tuple, rows: pa.Table) -> pa.Table:
-        if key[0].as_py() < 0:
-            return rows
-        doc, count = unpack(rows["doc"], np.int64), unpack(rows["count"], np.int64)
-        token = unpack(rows["token"], np.uint64)
-        order = np.argsort(token, kind="stable")
-        starts, ends = cut(token[order])
-        shared = order[np.repeat(ends - starts > 1, ends - starts)]
-        docs, shares = np.unique(doc[shared], return_counts=True)
-        docs, shares = docs[docs != NOBODY], shares[docs != NOBODY]
-        none = np.zeros(len(docs), np.int64)
-        total = np.add.reduceat(count[order], starts) if len(starts) else count
-        often = total >= FREQUENT_FROM
-        tokens = token[order[starts[often]]]
-        where = np.full(len(tokens), key[0].as_py())
-        return pa.Table.from_batches(
-            [
-                _rows(-1 - docs % parts, None, docs, shares, none, none, none),
-                _rows(where, tokens, None, total[often], None, None, None),
-            ]
-        )
+    def plain(doc=None, token=None, count=None, n=None, set_a=None, set_b=None) -> pa.Table:
+        nulls = pa.nulls(len(count), pa.int64())
+        return pa.table([nulls if x is None else pa.array(x) for x in (doc, token, count, n, set_a, set_b)], names=COUNTED)
 
-    return run
-
-
-def _total(key: tuple, rows: pa.Table) -> pa.Table:
-    """One row for each document, and for each frequent token."""
-    count = unpack(rows["count"], np.int64)
-    if key[0].as_py() >= 0:
-        token, none = unpack(rows["token"], np.int64), pa.nulls(len(count), pa.int64())
-        return pa.table([none, pa.array(token), pa.array(count), none, none, none], names=COUNTED)
-    docs, place = np.unique(unpack(rows["doc"], np.int64), return_inverse=True)
-    sums = []
-    for values in (count, *(unpack(rows[c], np.int64) for c in ("n", "set_a", "set_b"))):
-        total = np.zeros(len(docs), np.int64)
-        np.add.at(total, place, values)
-        sums.append(pa.array(total))
-    return pa.table([pa.array(docs), pa.nulls(len(docs), pa.int64()), *sums], names=COUNTED)
+    doc, count = unpack(rows["doc"], np.int64), unpack(rows["count"], np.int64)
+    if key[0].as_py() < 0:
+        return plain(doc, None, count, *(unpack(rows[c], np.int64) for c in ("n", "set_a", "set_b")))
+    token = unpack(rows["token"], np.uint64)
+    order = np.argsort(token, kind="stable")
+    starts, ends = cut(token[order])
+    shared = order[np.repeat(ends - starts > 1, ends - starts)]
+    docs, shares = np.unique(doc[shared], return_counts=True)
+    total = np.add.reduceat(count[order], starts) if len(starts) else count
+    often = total >= FREQUENT_FROM
+    known = docs != NOBODY
+    tokens = token[order[starts[often]]].view(np.int64)
+    return pa.concat_tables([plain(docs[known], None, shares[known]), plain(None, tokens, total[often])])
 
 
 def _keys(frequent, words: int, percent: int):
@@ -280,7 +259,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Class and component of every document under the similarity join.
 
-    ``docs`` has ``doc_id`` (unique; rows without one are left out) and ``text``;
+    ``docs`` has ``doc_id`` (rows without one are left out, repeated rows count
+    once) and ``text``;
     further columns are ignored. Returns ``doc_id``, ``n_shingles`` (size of its
     set; 0 without words), ``class_id`` (smallest id with the same set) and
     ``component_id`` (smallest id reachable by links, itself included).
@@ -288,8 +268,11 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     spark = docs.sparkSession
     parts = parts_of(spark)
     rows = texts_of(docs)
-    counted = rows.mapInArrow(_send(parts, words), PACKED_DDL).groupBy("part").applyInArrow(_count(parts), PACKED_DDL)
-    counted = settled(counted.groupBy("part").applyInArrow(_total, ", ".join(f"{name} long" for name in COUNTED)))
+    counted = rows.mapInArrow(_send(parts, words), PACKED_DDL).groupBy("part").applyInArrow(
+        _count, ", ".join(f"{name} long" for name in COUNTED)
+    )
+    profile = [F.max(name).alias(name) for name in ("n", "set_a", "set_b")]
+    counted = settled(counted.groupBy("doc_id", "token").agg(F.sum("count").alias("count"), *profile))
 
     profiles = counted.where("doc_id is not null").select(
         "doc_id", F.col("n").alias("n_shingles"), F.col("count").alias("shared"), "set_a", "set_b"
