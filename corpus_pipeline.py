@@ -9,6 +9,10 @@ data folder. All but the last return the columns of ``documents``:
 3. leaks: documents with a benchmark item go;
 4. secrets: credentials are replaced by their kind in brackets;
 5. pieces: texts get their SentencePiece ids.
+
+Further columns of ``documents`` pass through unchanged, whatever their names; of
+``token_ids`` the last stage keeps its own. Rows that share a ``doc_id`` stay or go
+together.
 """
 
 from __future__ import annotations
@@ -25,9 +29,14 @@ from dosewise.sources import read_table
 from dosewise.workspace import shared_path
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """Id and text alone, so that an operator's columns cannot clash with those of ``docs``, kept in ``row``."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     machine = toxicity.train_on(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.scored(docs, machine).where(F.col("toxicity") < toxicity.TOXIC_FROM).drop("toxicity")
+    return toxicity.scored(_set_apart(docs), machine).where(F.col("toxicity") < toxicity.TOXIC_FROM).select("row.*")
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -45,11 +54,12 @@ def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = masked(secret_scan.find_secrets(docs))
-    changed = F.size("spans") > 0
-    return found.withColumn(
-        "n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    ).select(*docs.columns)
+    found = masked(secret_scan.find_secrets(_set_apart(docs)))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars"))
+    return found.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
