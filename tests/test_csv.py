@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
 from dosewise.sources.csv import read_csv_declared, read_csv_inferred
 
@@ -40,6 +41,20 @@ def test_declared_mode_rejects_missing_columns(spark):
         read_csv_declared(spark, _write("administration_date,supplier\n2021-01-01,Corvexa\n"))
 
 
+def test_files_of_a_folder_are_bound_by_their_own_headers(spark, tmp_path):
+    # made-up records; the second file has another order, an extra column, a byte-order mark and a blank in its name
+    (tmp_path / "a.csv").write_text("males,females,supplier\n1,2,x\n3,4,\n", encoding="utf-8")
+    (tmp_path / "b 1.csv").write_text('\ufefffemales,"other",supplier, males\n6,o,"y, z",5\n', encoding="utf-8")
+    (tmp_path / "empty.csv").write_text("", encoding="utf-8")
+    fields = [("males", T.IntegerType()), ("females", T.LongType()), ("supplier", T.StringType())]
+    rows = read_csv_declared(spark, str(tmp_path), fields).collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, 2, "x"), (3, 4, None), (5, 6, "y, z")]
+
+    (tmp_path / "c.csv").write_text("males,supplier\n1,x\n", encoding="utf-8")
+    with pytest.raises(ValueError, match=r"c\.csv \(females\)"):
+        read_csv_declared(spark, str(tmp_path), fields)
+
+
 def test_inferred_mode_guesses_types(spark):
     df = read_csv_inferred(spark, _write("a,b,c\n1,2021-01-01,x\n2,2021-01-02,y\n"))
     types = dict(df.dtypes)
