@@ -145,12 +145,12 @@ def _count(key: tuple, rows: pa.Table) -> pa.Table:
     order = np.argsort(token, kind="stable")
     starts, ends = cut(token[order])
     shared = order[np.repeat(ends - starts > 1, ends - starts)]
-    docs, shares = np.unique(doc[shared], return_counts=True)
+    docs = doc[shared]
+    docs = docs[docs != NOBODY]
     total = np.add.reduceat(count[order], starts) if len(starts) else count
     often = total >= FREQUENT_FROM
-    known = docs != NOBODY
     tokens = token[order[starts[often]]].view(np.int64)
-    return pa.concat_tables([plain(docs[known], None, shares[known]), plain(None, tokens, total[often])])
+    return pa.concat_tables([plain(docs, None, np.ones(len(docs), np.int64)), plain(None, tokens, total[often])])
 
 
 def _keys(frequent, words: int, percent: int):

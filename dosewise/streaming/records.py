@@ -75,7 +75,8 @@ class StreamPaths:
         return StreamPaths(os.path.join(root, name, "output"), os.path.join(root, name, "checkpoint"))
 
 
-def _start(writer, paths: StreamPaths, available_now: bool) -> StreamingQuery:
+def start_writer(writer, paths: StreamPaths, available_now: bool) -> StreamingQuery:
+    """Start a stream with its checkpoint: until all that is there now has been read, or every minute."""
     writer = writer.option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -113,7 +114,7 @@ def start_daily_region_totals(
         write_batch(sums, paths.output, batch_id)
         emit_closed_days(batch.sparkSession, paths, batch_id, allowance_days)
 
-    return _start(distinct_record_stream(on_time).writeStream.foreachBatch(contribute), paths, available_now)
+    return start_writer(distinct_record_stream(on_time).writeStream.foreachBatch(contribute), paths, available_now)
 
 
 CLOSED_SCHEMA = T.StructType(
@@ -189,7 +190,7 @@ def start_late_row_audit(
         "received_at",
         lag_days("administration_date", "received_at").alias("lag_days"),
     )
-    return _start(audit.writeStream.format("parquet").option("path", paths.output), paths, available_now)
+    return start_writer(audit.writeStream.format("parquet").option("path", paths.output), paths, available_now)
 
 
 # --------------------------------------------------------------------------
@@ -200,7 +201,7 @@ def start_late_row_audit(
 def start_dedup_records(records: DataFrame, paths: StreamPaths, available_now: bool = False) -> StreamingQuery:
     """Append each new record id once, with all columns, to an output table (file sink)."""
     deduped = distinct_record_stream(records).select(*ADMINISTRATION_COLUMNS)
-    return _start(deduped.writeStream.format("parquet").option("path", paths.output), paths, available_now)
+    return start_writer(deduped.writeStream.format("parquet").option("path", paths.output), paths, available_now)
 
 
 VERSION_SCHEMA = T.StructType(
@@ -238,7 +239,7 @@ def start_latest_record_upsert(records: DataFrame, paths: StreamPaths, available
     A row wins if its (received_at, record_id) is larger; :func:`latest_records`
     folds the stored versions into the table.
     """
-    return _start(
+    return start_writer(
         records.writeStream.foreachBatch(lambda batch, batch_id: merge_latest_batch(batch, batch_id, paths)),
         paths,
         available_now,
@@ -275,7 +276,7 @@ def start_receipt_daily_supplier(records: DataFrame, paths: StreamPaths, availab
         )
         write_batch(sums, paths.output, batch_id)
 
-    return _start(rows.writeStream.foreachBatch(contribute), paths, available_now)
+    return start_writer(rows.writeStream.foreachBatch(contribute), paths, available_now)
 
 
 def receipt_daily_supplier(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -346,7 +347,7 @@ def start_site_threshold_alerts(
         updated = updated.withColumn("administration_month", F.trunc("administration_date", "month"))
         write_batch(updated, paths.output, batch_id, ("administration_month",))
 
-    return _start(rows.writeStream.foreachBatch(track), paths, available_now)
+    return start_writer(rows.writeStream.foreachBatch(track), paths, available_now)
 
 
 def site_threshold_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
