@@ -125,7 +125,12 @@ def _median_of_sorted(arr: str, length: int):
 
 
 def daily_total_anomalies_of(days: DataFrame, window_days: int = 28, threshold: float = 5.0) -> DataFrame:
-    """Area-days whose total departs from the previous ``window_days`` calendar days by a robust z-score.
+    """Area-days whose total departs from the previous ``window_days`` calendar days; see :func:`anomalous_days`."""
+    return anomalous_days(days, window_days, threshold).drop("mad")
+
+
+def anomalous_days(days: DataFrame, window_days: int = 28, threshold: float = 5.0) -> DataFrame:
+    """Area-days whose total departs from the previous ``window_days`` calendar days by a robust z-score, with its MAD.
 
     baseline = the previous ``window_days`` calendar days, missing days as 0:
     the present days come from a range window over the day number, padded
@@ -164,7 +169,7 @@ def daily_total_anomalies_of(days: DataFrame, window_days: int = 28, threshold:
         "score", (F.col("day_doses") - F.col("baseline_median")) / (F.lit(1.4826) * F.col("_mad"))
     )
     return scored.filter((F.col("_mad") > 0) & (F.abs("score") > threshold)).select(
-        "region", "administration_date", "day_doses", "baseline_median", "score"
+        "region", "administration_date", "day_doses", "baseline_median", "score", F.col("_mad").alias("mad")
     )
 
 
