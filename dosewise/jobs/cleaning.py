@@ -16,7 +16,7 @@ from dosewise.plans.quality import quality_flags
 from dosewise.schema import ADMINISTRATION_COLUMNS, FEED_COLUMNS
 from dosewise.sources import read_administrations
 from dosewise.sources.feeds import classify_lines
-from dosewise.sources.tables import read_table
+from dosewise.sources.tables import read_table, table_version
 from dosewise.workspace import shared_path, source_key
 
 FLAG_COLUMNS = ["missing_field", "negative_count", "sex_dose_mismatch", "unknown_age_band", "area_mismatch"]
@@ -28,7 +28,8 @@ def latest_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest received version of each key wins (then the largest record
     id); replaying the same records, as after a restart, changes nothing.
     """
-    path = shared_path(spark, "tables", "current_records", source_key(data_dir))
+    version = table_version(spark, data_dir, "administrations")
+    path = shared_path(spark, "tables", "current_records", source_key(data_dir), version)
     merge_current_records(read_administrations(spark, data_dir), path)
     return read_current_records(spark, path)
 

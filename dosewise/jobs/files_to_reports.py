@@ -32,12 +32,16 @@ DOCUMENTS = {
 }
 
 
-def published_documents(spark: SparkSession, store: CollectionStore) -> DataFrame:
+def published_documents(
+    spark: SparkSession, store: CollectionStore, dose_type: T.DataType = T.IntegerType()
+) -> DataFrame:
     """The documents of all six collections, each with its collection's name; absent fields are NULL."""
-    fields = {f.name: f for schema in DOCUMENTS.values() for f in schema}
+    tops = reports.top_doc_schema(dose_type)
+    documents = {name: tops if schema == reports.TOP_DOC_SCHEMA else schema for name, schema in DOCUMENTS.items()}
+    fields = {f.name: f for schema in documents.values() for f in schema}
     whole = T.StructType(list(fields.values()))
     found = None
-    for name, schema in DOCUMENTS.items():
+    for name, schema in documents.items():
         stored = read_collection(spark, store, name, schema)
         part = stored.select(
             F.lit(name).alias("collection"),
@@ -90,8 +94,7 @@ def _documents_sql(name: str, columns: list[str], sql: str) -> str:
     return f"SELECT {collection}, {fields} FROM ({sql})"
 
 
-EXPORT_FILES_TO_REPORTS_JOB_SQL = f"""
-WITH administrations AS ({INCREMENTAL_FEED_INGEST_SQL})
+PUBLISHED_DOCUMENTS_SQL = f"""
 {_documents_sql(COLLECTION_ZONE_AVERAGES, reports.ZONE_DOC_SCHEMA.names, reports.GEO_ZONE_YOUNG_BOOSTER_JOB_SQL)}
 UNION ALL {_documents_sql("", reports.TOP_DOC_SCHEMA.names, reports.TOP_DOSES_CHILDREN_ELDERLY_JOB_SQL)}
 UNION ALL {
@@ -103,3 +106,8 @@ UNION ALL {
     )
 }
 """
+
+EXPORT_FILES_TO_REPORTS_JOB_SQL = f"""
+WITH administrations AS ({INCREMENTAL_FEED_INGEST_SQL})
+{PUBLISHED_DOCUMENTS_SQL}
+"""

@@ -11,6 +11,7 @@ from dosewise.jobs.incremental import MONTH, overwrite_months, stored_months
 from dosewise.operators import distinct_records
 from dosewise.schema import ADMINISTRATION_COLUMNS, ADMINISTRATION_SCHEMA, NATURAL_KEY
 from dosewise.sources import read_administrations
+from dosewise.sources.tables import table_version
 from dosewise.workspace import shared_path, source_key
 
 HISTORY_SCHEMA = T.StructType(
@@ -53,7 +54,8 @@ def valid_at(history: DataFrame, moment: F.Column) -> DataFrame:
 
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every record into the stored history and return all versions with their periods."""
-    path = shared_path(spark, "tables", "record_versions", source_key(data_dir))
+    version = table_version(spark, data_dir, "administrations")
+    path = shared_path(spark, "tables", "record_versions", source_key(data_dir), version)
     merge_version_history(read_administrations(spark, data_dir), path)
     return read_version_history(spark, path)
 

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dosewise.functions import sum_long
+from dosewise.jobs.files_to_reports import PUBLISHED_DOCUMENTS_SQL, published_documents
+from dosewise.jobs.reports import publish_all_reports
 from dosewise.operators import bounded_broadcast, current_records
 from dosewise.plans.profiles import SUPPLIER_NAME_VARIANTS_SQL, supplier_name_variants_of
 from dosewise.plans.quality import CURRENT_RECORDS_SQL
 from dosewise.plans.spellings import fold_supplier_spellings
 from dosewise.schema import COUNT_COLUMNS
+from dosewise.sinks import CollectionStore
 from dosewise.sources import read_administrations
+from dosewise.sources.csv import read_csv_declared
 from dosewise.sources.tables import read_table
 from dosewise.workspace import shared_path, source_key
 
@@ -69,6 +73,19 @@ def public_daily_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame
     return read_dataset(spark, path)
 
 
+def publish_from_dataset(spark: SparkSession, path: str, store: CollectionStore) -> DataFrame:
+    """Load the public dataset from a folder of comma-separated files and publish all reports over it.
+
+    Every file is bound by its own header, so files may differ in the order of
+    their columns and have further ones; files that lack a column are named. The
+    dataset holds sums, whose doses are 64-bit. Returns every document written.
+    """
+    fields = [(f.name, f.dataType) for f in DATASET_SCHEMA]
+    rows = read_csv_declared(spark, path, fields, {**CSV_OPTIONS, "multiLine": "true"}, trim=False)
+    publish_all_reports(rows, store)
+    return published_documents(spark, store, T.LongType())
+
+
 # Expected-result SQL (standard SQL, as DuckDB runs it).
 PUBLIC_DAILY_DATASET_EXPORT_SQL = f"""
 WITH variants AS ({SUPPLIER_NAME_VARIANTS_SQL}), cleaned AS (
@@ -82,3 +99,8 @@ WITH variants AS ({SUPPLIER_NAME_VARIANTS_SQL}), cleaned AS (
 SELECT {", ".join(f"s.{c}" for c in [*KEY, *COUNT_COLUMNS])}, a.ISTAT_regional_code, a.region_name
 FROM sums s LEFT JOIN areas a ON s.region = a.region
 """
+
+PUBLIC_DATASET_TO_REPORTS_SQL = f"""
+WITH dataset AS ({PUBLIC_DAILY_DATASET_EXPORT_SQL})
+SELECT * FROM (WITH administrations AS (SELECT * FROM dataset) {PUBLISHED_DOCUMENTS_SQL})
+"""

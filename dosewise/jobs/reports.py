@@ -28,7 +28,7 @@ from dosewise.schema import (
 )
 from dosewise.sinks import CollectionStore, read_collection, write_collection
 from dosewise.sources import read_administrations
-from dosewise.workspace import shared_path
+from dosewise.workspace import shared_path, source_key
 
 ZONE_DOC_SCHEMA = T.StructType(
     [
@@ -37,15 +37,22 @@ ZONE_DOC_SCHEMA = T.StructType(
         T.StructField("avg_females", T.DoubleType()),
     ]
 )
-TOP_DOC_SCHEMA = T.StructType(
-    [
-        T.StructField("administration_date", T.DateType()),
-        T.StructField("first_dose", T.IntegerType()),
-        T.StructField("region_first_dose", T.StringType()),
-        T.StructField("second_dose", T.IntegerType()),
-        T.StructField("region_second_dose", T.StringType()),
-    ]
-)
+
+
+def top_doc_schema(dose_type: T.DataType) -> T.StructType:
+    """Fields of the top-dose documents, with doses as wide as in the records."""
+    return T.StructType(
+        [
+            T.StructField("administration_date", T.DateType()),
+            T.StructField("first_dose", dose_type),
+            T.StructField("region_first_dose", T.StringType()),
+            T.StructField("second_dose", dose_type),
+            T.StructField("region_second_dose", T.StringType()),
+        ]
+    )
+
+
+TOP_DOC_SCHEMA = top_doc_schema(T.IntegerType())
 BOOSTER_DOC_SCHEMA = T.StructType(
     [
         T.StructField("region_name", T.StringType()),
@@ -86,17 +93,18 @@ def publish_top_doses(records: DataFrame, store: CollectionStore, k: int = 100)
     always agree. Returns the three collections read back, tagged by name.
     """
     spark = records.sparkSession
+    schema = top_doc_schema(records.schema["first_dose"].dataType)
     write_collection(top_doses(records, "first_dose", k), store, COLLECTION_TOP_FIRST, "overwrite")
     write_collection(top_doses(records, "second_dose", k), store, COLLECTION_TOP_SECOND, "overwrite")
-    first = read_collection(spark, store, COLLECTION_TOP_FIRST, TOP_DOC_SCHEMA).select(
+    first = read_collection(spark, store, COLLECTION_TOP_FIRST, schema).select(
         "administration_date", "first_dose", "region_first_dose"
     )
-    second = read_collection(spark, store, COLLECTION_TOP_SECOND, TOP_DOC_SCHEMA).select(
+    second = read_collection(spark, store, COLLECTION_TOP_SECOND, schema).select(
         "administration_date", "second_dose", "region_second_dose"
     )
     write_collection(dose_pairs(first, second), store, COLLECTION_TOP_PAIRS, "overwrite")
     parts = [
-        read_collection(spark, store, name, TOP_DOC_SCHEMA).select(F.lit(name).alias("collection"), "*")
+        read_collection(spark, store, name, schema).select(F.lit(name).alias("collection"), "*")
         for name in (COLLECTION_TOP_FIRST, COLLECTION_TOP_SECOND, COLLECTION_TOP_PAIRS)
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -162,34 +170,34 @@ def publish_all_reports(records: DataFrame, store: CollectionStore, cache_snapsh
     return result
 
 
-def default_store(spark: SparkSession, job: str) -> CollectionStore:
-    """A JSON collection store for ``job`` under the session's shared folder."""
-    return CollectionStore(root=shared_path(spark, "collections", job))
+def default_store(spark: SparkSession, job: str, data_dir: str) -> CollectionStore:
+    """A JSON collection store for ``job`` over ``data_dir``, under the session's shared folder."""
+    return CollectionStore(root=shared_path(spark, "collections", job, source_key(data_dir)))
 
 
 def geo_zone_young_booster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone job: publish young booster male and female means per zone into one collection."""
-    return publish_zone_averages(read_administrations(spark, data_dir), default_store(spark, "zone_job"))
+    return publish_zone_averages(read_administrations(spark, data_dir), default_store(spark, "zone_job", data_dir))
 
 
 def top_doses_children_elderly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-doses job: publish top first and second doses and their date pairs to three collections."""
-    return publish_top_doses(read_administrations(spark, data_dir), default_store(spark, "top_doses_job"))
+    return publish_top_doses(read_administrations(spark, data_dir), default_store(spark, "top_doses_job", data_dir))
 
 
 def booster_share_infected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booster job: query the records through a SQL view and publish the per-area booster share."""
-    return publish_booster_share(read_administrations(spark, data_dir), default_store(spark, "booster_job"))
+    return publish_booster_share(read_administrations(spark, data_dir), default_store(spark, "booster_job", data_dir))
 
 
 def supplier_istat_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier job: query the records through a SQL view and publish each supplier's profile."""
-    return publish_supplier_profile(read_administrations(spark, data_dir), default_store(spark, "supplier_job"))
+    return publish_supplier_profile(read_administrations(spark, data_dir), default_store(spark, "supplier_job", data_dir))
 
 
 def run_all_report_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four report jobs on one read of the records; documents per collection written."""
-    return publish_all_reports(read_administrations(spark, data_dir), default_store(spark, "all_jobs"))
+    return publish_all_reports(read_administrations(spark, data_dir), default_store(spark, "all_jobs", data_dir))
 
 
 # --------------------------------------------------------------------------

@@ -32,3 +32,12 @@ def bind_declared(df: DataFrame, fields) -> DataFrame:
 def read_administrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The administration records, bound by column name with declared types."""
     return bind_declared(read_table(spark, data_dir, "administrations"), ADMINISTRATION_FIELDS)
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short name for the files that a table consists of now; it changes when they are replaced."""
+    files = read_table(spark, data_dir, name).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    )
+    total = files.distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0] or 0
+    return f"{int(total) % (1 << 64):016x}"

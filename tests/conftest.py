@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["administrations", "feed_lines", "sites", "deliveries", "areas", "target_population"]
+TABLES = ["administrations", "feed_lines", "feed_redeliveries", "sites", "deliveries", "areas", "target_population"]
 
 
 def data_root() -> str:
