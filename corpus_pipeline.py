@@ -30,13 +30,19 @@ from dosewise.workspace import shared_path
 
 
 def _set_apart(docs: DataFrame) -> DataFrame:
-    """Id and text alone, so that an operator's columns cannot clash with those of ``docs``, kept in ``row``."""
-    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    """``docs`` with plain names for all columns but id and text, so that those of an operator cannot clash."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)))
+
+
+def _put_back(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` with the columns and names of ``docs``."""
+    return found.select(*_set_apart(docs).columns).toDF(*docs.columns)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     machine = toxicity.train_on(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.scored(_set_apart(docs), machine).where(F.col("toxicity") < toxicity.TOXIC_FROM).select("row.*")
+    scored = toxicity.scored(_set_apart(docs), machine)
+    return _put_back(docs, scored.where(F.col("toxicity") < toxicity.TOXIC_FROM))
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -55,11 +61,11 @@ def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     found = masked(secret_scan.find_secrets(_set_apart(docs)))
-    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
+        name = f"column_{docs.columns.index('n_chars')}"
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        new["n_chars"] = F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars"))
-    return found.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+        found = found.withColumn(name, F.when(F.size("spans") > 0, length).otherwise(F.col(name)))
+    return _put_back(docs, found)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
