@@ -53,6 +53,7 @@ CASES = [
     (profiles.supplier_zone_booster_share, profiles.SUPPLIER_ZONE_BOOSTER_SHARE_SQL),
     (spellings.supplier_spelling_cleanup_impact, spellings.SUPPLIER_SPELLING_CLEANUP_IMPACT_SQL),
     (nowcast.late_report_nowcast, nowcast.LATE_REPORT_NOWCAST_SQL),
+    (nowcast.nowcast_backtest, nowcast.NOWCAST_BACKTEST_SQL),
     (history.record_version_history, history.RECORD_VERSION_HISTORY_SQL),
     (public_dataset.public_daily_dataset_export, public_dataset.PUBLIC_DAILY_DATASET_EXPORT_SQL),
     (files_to_reports.export_files_to_reports_job, files_to_reports.EXPORT_FILES_TO_REPORTS_JOB_SQL),
