@@ -48,8 +48,8 @@ def _first_edge(places: DataFrame, crowd: int) -> int:
     """How often to halve the widest cube so that none holds more than ``crowd`` positions."""
     sized = places.select(*PLACE).distinct().withColumn("halved", F.explode(F.sequence(F.lit(0), F.lit(HALVINGS - 1))))
     full = sized.groupBy("halved", *_cube(WIDEST_KM / F.pow(F.lit(2.0), F.col("halved")))).count()
-    fits = [r["halved"] for r in full.groupBy("halved").agg(F.max("count").alias("most")).where(F.col("most") <= crowd).collect()]
-    return min(fits, default=HALVINGS - 1)
+    fits = full.groupBy("halved").agg(F.max("count").alias("most")).where(F.col("most") <= crowd)
+    return min((r["halved"] for r in fits.collect()), default=HALVINGS - 1)
 
 
 def _nearest(asked: DataFrame, places: DataFrame, edge: float, sizes: int) -> DataFrame:

@@ -96,16 +96,17 @@ def _version_changes(records: DataFrame) -> DataFrame:
 def _completeness_by_day(changes: DataFrame) -> DataFrame:
     """:func:`reporting_completeness` as it stood on every day from ``SETTLED_AFTER_DAYS`` after the first."""
     day = F.expr(f"date_add(administration_date, greatest(n, {SETTLED_AFTER_DAYS}))")
+    by_delay = [F.sum(F.when(F.col("n") <= n, F.col("keys")).otherwise(0)) for n in range(RECENT_DAYS)]
     arrived = changes.groupBy(day.alias("as_of")).agg(
-        F.sum("keys").alias("keys"),
-        F.array(*[F.sum(F.when(F.col("n") <= n, F.col("keys")).otherwise(0)) for n in range(RECENT_DAYS)]).alias("by_delay"),
+        F.sum("keys").alias("keys"), F.array(*by_delay).alias("by_delay")
     )
     span = changes.agg(
         F.date_add(F.min("administration_date"), SETTLED_AFTER_DAYS).alias("first"),
         F.max("administration_date").alias("last"),
     )
     days = span.where("first <= last").select(F.explode(F.sequence("first", "last")).alias("as_of"))
-    each = days.join(arrived, "as_of", "left").select("as_of", "keys", F.explode(F.sequence(F.lit(0), F.lit(RECENT_DAYS - 1))).alias("n"), "by_delay")
+    delays = F.explode(F.sequence(F.lit(0), F.lit(RECENT_DAYS - 1)))
+    each = days.join(arrived, "as_of", "left").select("as_of", "keys", "by_delay", delays.alias("n"))
     so_far = Window.partitionBy("n").orderBy("as_of")
     share = F.try_divide(F.sum(F.get("by_delay", F.col("n"))).over(so_far), F.sum("keys").over(so_far))
     return each.select("as_of", "n", share.cast("double").alias("completeness"))

@@ -97,8 +97,12 @@ def reconciled(forecasts: DataFrame) -> DataFrame:
         "geo_zone",
         _agreed(own, variance, F.col("areas"), F.col("areas_variance")).alias("zone"),
         (variance * F.col("areas_variance") / (variance + F.col("areas_variance"))).alias("zone_variance"),
-    ).select("*", F.sum("zone").over(in_nation).alias("zones"), F.sum("zone_variance").over(in_nation).alias("zones_variance"))
-    nation = forecasts.where("geo_zone is null").select("forecast_date", own.alias("nation"), variance.alias("nation_variance"))
+    )
+    for column in ("zone", "zone_variance"):
+        zones = zones.withColumn(column.replace("zone", "zones"), F.sum(column).over(in_nation))
+    nation = forecasts.where("geo_zone is null").select(
+        "forecast_date", own.alias("nation"), variance.alias("nation_variance")
+    )
     agreed = _agreed(*[F.col(c) for c in ("nation", "nation_variance", "zones", "zones_variance")])
     zones = zones.join(nation, "forecast_date").select(
         "forecast_date",
