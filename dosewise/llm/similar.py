@@ -41,7 +41,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 GATHERED = 1 << 19  # tokens that a task gathers before it sends them on
 FREQUENT_FROM = 64  # documents with a token, from which it can count as frequent
-FREQUENT_MOST = 1 << 20  # frequent tokens at most: those in more than this share of all tokens
+FREQUENT_MOST = 1 << 20  # frequent tokens at most: those that most documents have
 SINGLE_BELOW = 16  # smaller sets are indexed by single tokens only
 
 NOBODY = np.iinfo(np.int64).min  # for a token that several documents of one task have
@@ -153,6 +153,22 @@ def _count(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.concat_tables([plain(docs, None, np.ones(len(docs), np.int64)), plain(None, tokens, total[often])])
 
 
+def _frequent(counted: DataFrame) -> np.ndarray:
+    """Sorted tokens of ``FREQUENT_FROM`` documents and more; of too many, those that most documents have.
+
+    A token that is not frequent can bring any two of its documents together. The
+    bound therefore stays where it is in a larger corpus, unless its frequent
+    tokens are more than ``FREQUENT_MOST``.
+    """
+    tokens = counted.where(F.col("token").isNotNull() & (F.col("count") >= FREQUENT_FROM))
+    levels = tokens.groupBy("count").agg(F.count("*").alias("tokens")).toPandas().sort_values("count", ascending=False)
+    kept = levels["count"][levels["tokens"].cumsum() <= FREQUENT_MOST]
+    if kept.empty:
+        return np.zeros(0, np.int64)
+    often = tokens.where(F.col("count") >= int(kept.min())).select("token")
+    return np.sort(often.toPandas()["token"].to_numpy(np.int64))
+
+
 def _keys(frequent, words: int, percent: int):
     """Index keys of each document's prefix, each with the most tokens that a partner met there can share.
 
@@ -287,9 +303,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         F.col("shared") * 100 >= F.col("n_shingles") * percent
     ).select(F.col("class_id").alias("doc_id"))
 
-    total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    often = counted.where(F.col("token").isNotNull() & (F.col("count") > total // FREQUENT_MOST)).select("token")
-    frequent = spark.sparkContext.broadcast(np.sort(often.toPandas()["token"].to_numpy(np.int64)))
+    frequent = spark.sparkContext.broadcast(_frequent(counted))
 
     texts = rows.join(broadcast_if_small(heads, 16), "doc_id")
     index = texts.mapInArrow(_keys(frequent, words, percent), "key long, doc_id long, n long, most long")

@@ -125,6 +125,16 @@ def test_frequent_tokens_do_not_hide_links(spark, monkeypatch):
     assert got == linked_components(docs)
 
 
+def test_frequent_tokens_do_not_depend_on_the_size_of_the_corpus(spark, monkeypatch):
+    """A passage of 100 documents is frequent beside any number of others; of too many, the most frequent count."""
+    rows = [(None, 7, 100), (None, 3, 70), (None, 5, 70), (None, 9, 63), (1, None, 10**12)]
+    counted = spark.createDataFrame(rows, "doc_id long, token long, count long")
+    assert similar._frequent(counted).tolist() == [3, 5, 7]
+    monkeypatch.setattr(similar, "FREQUENT_MOST", 2)
+    assert similar._frequent(counted).tolist() == [7]
+    assert similar._frequent(counted.where("count = 63")).tolist() == []
+
+
 def test_repeated_passages_match_brute_force(spark, odd):
     for docs in (odd, table_docs(spark)):
         want = without_repeats([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
