@@ -30,14 +30,19 @@ def outlier_explanations_of(current: DataFrame, anomalies: DataFrame) -> DataFra
     Records are summed per day and full combination before anything is joined.
     Each anomaly meets the cells of its own 29 days by equal keys, and all
     combinations are sums of these cells (grouping sets), so a site with a large
-    share of all records is a few cells a day like any other.
+    share of all records is a few cells a day like any other. A cell becomes a sum
+    of every combination for every anomaly that it meets, so cells are dealt out to
+    all shuffle partitions, however small they are before that, and stay there: the
+    days of anomalies, a small table, are broadcast.
     """
     doses = F.col("doses") if "doses" in current.columns else record_doses()
-    cells = current.groupBy(*ANOMALY, *DIMENSIONS).agg(F.sum(doses).alias("doses"))
+    parts = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = current.select(*ANOMALY, *DIMENSIONS, doses.alias("doses")).repartition(parts, *ANOMALY, *DIMENSIONS)
+    cells = cells.groupBy(*ANOMALY, *DIMENSIONS).agg(F.sum("doses").alias("doses"))
     days = F.explode(F.sequence(F.lit(0), F.lit(BEFORE)))
     days = anomalies.withColumn("back", days).withColumnRenamed("administration_date", "day")
     days = days.withColumn("administration_date", F.date_sub("day", F.col("back")))
-    met = days.join(cells, ANOMALY).drop("administration_date").withColumnRenamed("day", "administration_date")
+    met = cells.join(F.broadcast(days), ANOMALY).drop("administration_date").withColumnRenamed("day", "administration_date")
 
     facts = ["day_doses", "baseline_median", "mad"]
     sets = [[*ANOMALY, *facts, *fixed] for fixed in FIXED]
