@@ -71,3 +71,24 @@ def test_a_month_emptied_by_a_correction_is_cleared(spark):
     fix = spark.createDataFrame([row(2, None, dt.datetime(2021, 4, 5))], ADMINISTRATION_SCHEMA)
     state.apply_batch(fix, 1)
     assert state.daily_totals(spark).count() == 0
+
+
+def test_a_batch_stores_its_own_rows_only(spark):
+    """Rows of a month are not written again when a later batch touches the month."""
+    from dosewise.schema import ADMINISTRATION_COLUMNS, ADMINISTRATION_SCHEMA
+
+    # Made-up records: three stations of one day, then a correction that moves one to another area.
+    def row(rid, station, region):
+        r = dict.fromkeys(ADMINISTRATION_COLUMNS)
+        r.update(record_id=rid, site_id=1, station_no=station, administration_date=dt.date(2021, 4, 2), supplier="S",
+                 age_range="30-39", region=region, first_dose=5, received_at=dt.datetime(2021, 4, 3), source_file="f")
+        return tuple(r[c] for c in ADMINISTRATION_COLUMNS)
+
+    root = tempfile.mkdtemp(prefix="refresh-")
+    state = DailyTotalsState(root)
+    batches = [[row(1, 1, "LMB"), row(2, 2, "LMB"), row(3, 3, "PGL")], [row(4, 1, "PGL")]]
+    for batch_id in (0, 1, 1):
+        state.apply_batch(spark.createDataFrame(batches[batch_id], ADMINISTRATION_SCHEMA), batch_id)
+    assert [spark.read.parquet(f"{root}/versions/batch_id={i}").count() for i in (0, 1)] == [3, 1]
+    got = {r.region: (r.total_doses, r.records) for r in state.daily_totals(spark).collect()}
+    assert got == {"LMB": (5, 1), "PGL": (10, 2)}
