@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dosewise.functions import calendar_date, lag_days, record_doses
-from dosewise.operators import latest_per_key
+from dosewise.operators import distinct_records, latest_per_key
 from dosewise.operators.running import first_threshold_crossings
 from dosewise.schema import ADMINISTRATION_COLUMNS, ADMINISTRATION_SCHEMA, NATURAL_KEY
 from dosewise.streaming.ledger import read_ledger, write_batch
@@ -292,6 +292,9 @@ def receipt_daily_supplier(spark: SparkSession, paths: StreamPaths) -> DataFrame
 # Site-day threshold alerts
 # --------------------------------------------------------------------------
 
+SEEN_SCHEMA = T.StructType(
+    [T.StructField("record_id", T.LongType()), T.StructField("received_at", T.TimestampNTZType())]
+)
 SITE_DAY_SCHEMA = T.StructType(
     [
         T.StructField("site_id", T.LongType()),
@@ -303,6 +306,22 @@ SITE_DAY_SCHEMA = T.StructType(
 )
 
 
+def new_records(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Each record of ``batch`` once, without those of earlier batches; computed once and kept.
+
+    The ledger at ``path`` has the ids and receipt times of all batches. Copies
+    share their receipt time, so only ids received in the period of the batch are
+    read; in a stream in receipt order, these are the few at its start.
+    """
+    period = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    seen = read_ledger(batch.sparkSession, path, SEEN_SCHEMA, before=batch_id)
+    first, last = period.first()
+    seen = seen.where(F.col("received_at").between(F.lit(first), F.lit(last))).select("record_id")
+    new = distinct_records(batch).join(seen, "record_id", "left_anti").checkpoint()
+    write_batch(new.select("record_id", "received_at"), path, batch_id)
+    return new
+
+
 def start_site_threshold_alerts(
     records: DataFrame, paths: StreamPaths, threshold: int = 500, available_now: bool = False
 ) -> StreamingQuery:
@@ -314,13 +333,17 @@ def start_site_threshold_alerts(
     the stored total, so the crossing record is the first in that order. The
     running sums are range-partitioned (:func:`first_threshold_crossings`),
     so one busy site-day does not land in a single task.
+
+    A batch is read several times, so its copies are dropped by :func:`new_records`
+    once rather than by the stream's own state, which each reading would update anew.
     """
-    rows = distinct_record_stream(records.filter(F.col("administration_date").isNotNull()))
+    rows = records.filter(F.col("administration_date").isNotNull())
     key = ["site_id", "administration_date"]
 
     def track(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.select(*key, "record_id", "received_at", record_doses().alias("d"))
+        events = new_records(events, batch_id, f"{paths.output}_seen")
         months = [r[0] for r in events.select(F.trunc("administration_date", "month")).distinct().collect()]
         versions = read_ledger(spark, paths.output, SITE_DAY_SCHEMA, before=batch_id).filter(
             F.col("administration_month").isin(months) if months else F.lit(False)

@@ -137,3 +137,24 @@ def test_closed_days_are_emitted_once(spark):
     final = {(r[0], r[1]): r for r in spark_rows(rs.daily_region_totals(spark, paths))}
     for row in closed:
         assert final[(row[0], row[1])] == row
+
+
+def test_alerts_count_delayed_records_and_copies_once(spark):
+    # Made-up records of one site's day: a copy and a record received days earlier arrive with the second run.
+    base = dict.fromkeys(ADMINISTRATION_COLUMNS)
+
+    def frame(*records):
+        rows = [
+            dict(base, record_id=rid, site_id=1, station_no=1, administration_date=dt.date(2021, 5, 3),
+                 first_dose=dose, received_at=received, source_file="f")
+            for rid, received, dose in records
+        ]
+        return spark.createDataFrame([tuple(r[c] for c in ADMINISTRATION_COLUMNS) for r in rows], ADMINISTRATION_SCHEMA)
+
+    source = tempfile.mkdtemp(prefix="src-")
+    paths = rs.StreamPaths.under(tempfile.mkdtemp(prefix="alerts-"), "alerts")
+    first = (1, dt.datetime(2021, 5, 10, 9), 300)
+    for arrived in (frame(first, first), frame(first, (2, dt.datetime(2021, 5, 4, 9), 250))):
+        arrived.write.mode("append").parquet(source)
+        _run(spark, rs.start_site_threshold_alerts, source, paths)
+    assert spark_rows(rs.site_threshold_alerts(spark, paths)) == [(1, dt.date(2021, 5, 3), 2, 550)]
