@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.llm.tables import settled
 
 
+def _rows(*ends: tuple[str, str]) -> Column:
+    """One link ``u``, ``v`` for each pair of columns, without reading the rows again."""
+    return F.inline(F.array(*(F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in ends)))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether the links of every component point at its smallest id, and nothing is left to do."""
+    ends = edges.select(_rows(("u", "v"), ("v", "v")))
+    return ends.groupBy("u").agg(F.min("v").alias("low"), F.max("v").alias("high")).where("low < high").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable id for each end of the links ``a``, ``b`` (long, any order, repeats allowed).
 
@@ -21,29 +32,16 @@ def components(links: DataFrame) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     )
 
-    def state(of: DataFrame):
-        return of.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")).first()
-
-    before = state(edges)
-    while before["n"]:
+    while not _are_stars(edges):
         # larger neighbours, and the node itself's smallest neighbour
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(_rows(("u", "v"), ("v", "u")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.join(least, "u").where("v > u").select(
             F.col("v").alias("u"), F.col("m").alias("v")
         ).where("u <> v").distinct()
         # smaller neighbours
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        edges = settled(
-            small.where("v <> m").select(
-                F.col("v").alias("u"), F.col("m").alias("v")
-            ).union(least.select("u", F.col("m").alias("v"))).distinct()
-        )
-        now = state(edges)
-        if now == before:
-            break
-        before = now
+        edges = settled(large.join(least, "u").select(_rows(("v", "m"), ("u", "m"))).where("u <> v").distinct())
     return edges.select(
         F.col("u").alias("id"), F.col("v").alias("component_id")
     ).union(edges.select("v", "v").distinct())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +51,14 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()
 
 
+def give_back() -> None:
+    """Return freed memory to the system; the allocator would keep what lies below anything still in use."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:  # only glibc has it
+        trim(0)
+
+
 def with_column(df: DataFrame, name: str, kind: DataType) -> StructType:
     """The schema of ``df`` and one more column."""
     return StructType([*df.schema.fields, StructField(name, kind)])

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from dosewise.llm.tables import cut, in_slices, with_column
+from dosewise.llm.tables import cut, give_back, in_slices, with_column
 from dosewise.llm.words import hash_slices, text_buffers
 from dosewise.sources import read_table
 
@@ -43,7 +43,7 @@ LEAN = 4  # times more often in toxic documents than in clean ones, for a string
 OTHERS = 8000  # strings of clean documents that training looks at besides their most toxic ones
 SAMPLE = 2500  # labelled documents of either class to train on, at most
 BLOCK_BYTES = 1 << 20
-FEATURES = 1 << 14  # subsequences compared with all landmarks at a time
+FEATURES = 1 << 11  # subsequences compared with all landmarks at a time
 STEPS = [(i, j, k) for k in range(3, SPAN) for j in range(2, k) for i in range(1, j)]
 CODES = CLASSES**4
 BEGIN = CLASSES - 1  # stands before the first letter of a string
@@ -174,7 +174,8 @@ class _Landmarks:
             hit = np.flatnonzero(column)
             for some in np.split(hit, range(FEATURES, len(hit), FEATURES)):
                 np.add.at(found, owner[at[some]], weight * self.table[:, column[some]].T)
-        return found / strings.sizes()[:, None]
+        found /= strings.sizes()[:, None]
+        return found
 
     def weights(self, by_landmark: np.ndarray) -> np.ndarray:
         """One weight for each subsequence code."""
@@ -202,6 +203,7 @@ def _separate(x: np.ndarray, y: np.ndarray, balance: np.ndarray) -> np.ndarray:
 def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3) -> Machine:
     """Fit the machine to labelled texts in lower case (label 1: toxic)."""
     blocks = list(cut_strings(texts))
+    give_back()
     toxic = np.asarray(labels) == 1
     if not toxic.any() or toxic.all():  # nothing to tell apart
         return Machine(np.zeros(CODES, np.float32), np.array([0, 0, 0, 5.0 if toxic.any() else -5.0]))
@@ -249,6 +251,7 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3) -> Machine:
 
     clean = np.flatnonzero(good > 0)
     for turn in range(rounds):
+        give_back()
         positive, times = np.unique(witnesses(toxic, np.where(suspect, score, score - 99)), return_counts=True)
         positive, times = positive[suspect[positive]], times[suspect[positive]]
         if not len(positive):
@@ -279,7 +282,8 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3) -> Machine:
         for _, _, b in blocks:
             score[np.searchsorted(keys, b.key)] = b.score(weights)
 
-    del blocks, keys, string, doc, score
+    del blocks, keys, string, doc, score, x
+    give_back()
     x = Machine(weights, np.zeros(4)).evidence(texts)
     fit = np.zeros(4)
     for _ in range(50):  # logistic regression
@@ -314,7 +318,7 @@ def train_on(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> Machine:
     ).toArrow()
     machine = train(sample["text"], sample["label"].to_numpy())
     del sample
-    pa.default_memory_pool().release_unused()
+    give_back()
     return machine
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dosewise.llm import decontaminate, pieces, repeats, similar, text_quality, toxicity
+from dosewise.llm.tables import give_back
 from dosewise.llm.words import word_blocks
 from tests.conftest import sf_dir
 
@@ -261,6 +263,23 @@ def test_machine_learns_from_2500_documents_of_each_class(spark, monkeypatch):
     assert toxicity.train_on(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))) == [2500, 2500]
 
 
+def test_training_gives_its_memory_back(spark):
+    """What the allocator keeps of it would add to everything that the session does later."""
+
+    def held():
+        found = re.findall(r"Pss_Anon:\s+(\d+)", Path("/proc/self/smaps_rollup").read_text())
+        return int(found[0]) // 1024
+
+    # made-up words; every other document has an insult
+    words = "concat_ws(' ', transform(sequence(1, 300), i -> translate(hex(xxhash64(id, i) % 99999), '0123456789', 'ghijklmnop')))"
+    docs = spark.range(2000).selectExpr("id doc_id", f"concat({words}, if(id % 2 = 1, ' stupid idiot', '')) text")
+    machine = toxicity.train_on(docs, docs.selectExpr("doc_id", "doc_id % 2 toxic"))
+    after = held()
+    give_back()
+    assert after - held() < 10
+    assert machine.weights.any()
+
+
 def test_scores_of_odd_texts_are_defined(spark, odd):
     machine = toxicity.train(pa.array(["bad thing", "good day"]), np.array([1, 0]))
     scores = [r.toxicity for r in toxicity.scored(odd, machine).collect()]
