@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -64,23 +66,40 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(self.model), {}
+        self.merge = self.tokenizer.model.tokenize
+        self.folds = _folds_letters(self.tokenizer)
+
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, as bytes."""
+        plain = [self.folds and word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = [word for word, is_plain in zip(words, plain) if not is_plain]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for word, is_plain in zip(words, plain):
+            # a plain word reaches the model as it is, so the steps before that can be left out
+            ids = [token.id for token in self.merge(word)] if is_plain else next(encoded).ids
+            yield array("I", ids).tobytes()
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text's ids; null is an empty text."""
         if self.tokenizer is None:
             self._load()
         texts = pc.fill_null(column.cast(pa.large_string()), "")
-        # a word and the mark after it are never one token
-        texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,;:!?])", r"\1 \2")
+        # a word and the mark after it are never one token; "|" stands within special tokens
+        texts = pc.replace_substring_regex(texts, r"([A-Za-z])([!-/:-@\[-`{}~])", r"\1 \2")
+        # case counts in special tokens, and where a combining mark joins the letter before it;
+        # ascii_lower needs the new array made above, as it gives wrong offsets for a slice
+        if self.folds:
+            keep = pc.match_substring_regex(texts, r"\p{M}|<\|")
+            texts = pc.if_else(keep, texts, pc.ascii_lower(texts))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        vocabulary = coded.dictionary.to_pylist()
+        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        new = [word for word in vocabulary if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
-        ids = [self.known[word] for word in vocabulary]
+        ids = [*map(self.known.get, vocabulary)]
+        new = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(new, self._encode([vocabulary[i] for i in new])):
+            ids[i] = self.known[vocabulary[i]] = found
         each = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         ids = np.frombuffer(b"".join(ids), np.uint32)
         code = coded.indices.to_numpy(zero_copy_only=False)
@@ -90,6 +109,14 @@ class WordTokens:
         return ids[at], ends[bounds - bounds[0]]
 
 
+def _folds_letters(tokenizer) -> bool:
+    """Whether the tokenizer ignores the case of A to Z and hands a word of these letters to its model whole."""
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return False
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(ascii_letters))
+    return [part for part, _ in parts] == [ascii_letters.lower()]
+
+
 def _closed_ids(tokens: WordTokens, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
     """Ids of each text, with the end token."""
     ids, bounds = tokens(texts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,40 @@ def test_sequences_hold_the_ids_of_their_pieces(docs, encoded):
     assert sum(map(len, sequences.values())) == sum(len(ids) for ids in rebuilt.values())
 
 
+def test_forms_of_a_word_are_encoded_once():
+    tokens = packing.WordTokens(packing.tokenizer_file())
+    tokens(pa.array(["Ward ward WARD", "ward* ward) (ward", "Ward's"]))
+    assert set(tokens.known) == {"ward", "*", ")", "(ward", "'s"}
+
+
+def test_ids_where_case_and_marks_matter():
+    from tokenizers import Tokenizer
+
+    # made-up texts: combining marks after capitals, special tokens in both cases, contractions, letters of their own case
+    texts = [
+        "left out",
+        "J\u030cA j\u030cA T\u0308 H\u0331 Cafe\u0301",
+        "End<|ENDOFTEXT|>End <|endoftext|>Of<|startoftext|>",
+        "DON'T x''s we'Re a'tis A-B_c{d}|e Ward=\u0338 ward\u00a0x",
+        "İSTANBUL ΣΑΣ Straße \u212a K9 ＡＢ",
+        None,
+    ]
+    ids, bounds = packing.WordTokens(packing.tokenizer_file())(pa.array(texts)[1:])
+    tokenizer = Tokenizer.from_file(packing.tokenizer_file())
+    want = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts[1:]]
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == want
+
+
+def test_tokenizer_that_keeps_case():
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    tokens = packing.WordTokens(packing.tokenizer_file())
+    tokenizer = Tokenizer(models.WordLevel({"Ward": 0, "ward": 1, "?": 2}, unk_token="?"))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.NFC(), pre_tokenizers.Whitespace()
+    tokens.model = tokenizer.to_str()
+    assert tokens(pa.array(["Ward ward WARD"]))[0].tolist() == [0, 1, 2]
+
+
 @pytest.mark.parametrize("kind", ["small", "halves", "mixed"])
 def test_few_sequences_beyond_the_bound(spark, kind):
     rng = np.random.default_rng(3)
